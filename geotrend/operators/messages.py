@@ -86,7 +86,7 @@ def has_field(messages: DataFrame, field: str = "venue") -> DataFrame:
     staged = messages.select("message_id", text.alias("_text"))
     keys = F.json_object_keys(F.col("_text"))
     kept = staged.where(F.coalesce(F.array_contains(keys, F.lit(field)), F.lit(False)))
-    value = F.get_json_object(F.col("_text"), F.lit(f"$['{field}']"))
+    value = F.get_json_object(F.col("_text"), f"$['{field}']")
     return kept.select("message_id", value.isNull().alias(f"{field}_is_null"))
 
 
