@@ -39,7 +39,7 @@ def _folders():
     @F.pandas_udf(T.StringType())
     def fold_tags(tags: pd.Series) -> pd.Series:
         keys = {t: fold(t) for t in tags.dropna().unique()}
-        return tags.map(keys)
+        return pd.Series([None if t is None else keys.get(t) for t in tags], index=tags.index, dtype=object)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def fold_tag_lists(lists: pd.Series) -> pd.Series:
@@ -59,7 +59,7 @@ def _folders():
                 out.append(k)
             return out
 
-        return lists.map(fold_list)
+        return pd.Series([fold_list(v) for v in lists], index=lists.index, dtype=object)
 
     return fold, fold_tags, fold_tag_lists
 

@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from geotrend.operators.messages import doc_id, routed
 
-_LATEST = [F.col("publish_time").desc_nulls_last(), F.col("seq").desc_nulls_last()]
+
+
+def _latest_first():
+    return [F.col("publish_time").desc_nulls_last(), F.col("seq").desc_nulls_last()]
 
 
 def _elements(daily: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def _elements(daily: DataFrame) -> DataFrame:
 
 
 def _latest(df: DataFrame, identity: list[str]) -> DataFrame:
-    order = _LATEST + [F.col("score").desc_nulls_last(), F.col("tag").asc_nulls_last()]
+    order = _latest_first() + [F.col("score").desc_nulls_last(), F.col("tag").asc_nulls_last()]
     w = Window.partitionBy(*identity).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
@@ -74,7 +77,7 @@ def upsert_daily_hashtags(results: DataFrame) -> DataFrame:
 def upsert_current_trends(results: DataFrame) -> DataFrame:
     """The single current-trends row: the list of the latest window."""
     trends = routed(results, "TRENDING_HASHTAGS")
-    winner = trends.orderBy(F.col("output.window.end").desc_nulls_last(), *_LATEST).limit(1)
+    winner = trends.orderBy(F.col("output.window.end").desc_nulls_last(), *_latest_first()).limit(1)
     return winner.select(F.col("output.window.start").alias("window_start"),
                          F.col("output.window.end").alias("window_end"),
                          F.col("output.collection").alias("hashtags"))
