@@ -40,23 +40,23 @@ def _latest(df: DataFrame, identity: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert_activity(results: DataFrame) -> DataFrame:
-    """``doc_id, window_start, window_end, events`` of the 5-minute activity table."""
-    msgs = routed(results, "GLOBAL_EVENTS").withColumn("doc_id", doc_id("snap_", F.col("output.window.end")))
-    latest = F.struct(*[c.alias(f"k{i}") for i, c in enumerate([F.col("publish_time"), F.col("seq")])])
+def activity_table(events: DataFrame) -> DataFrame:
+    """Fold decoded GLOBAL_EVENTS messages (each message id once) into the activity table."""
+    msgs = events.withColumn("doc_id", doc_id("snap_", F.col("output.window.end")))
+    latest = F.struct(F.col("publish_time").alias("p"), F.col("seq").alias("s"))
     return (msgs.groupBy("doc_id")
             .agg(F.max_by("output.window.start", latest).alias("window_start"),
                  F.max_by("output.window.end", latest).alias("window_end"),
                  F.sum(F.coalesce(F.col("output.snapshot"), F.lit(0))).alias("events")))
 
 
-def daily_messages(results: DataFrame) -> DataFrame:
-    return routed(results, "DAILY_HASHTAGS").withColumn("doc_id", doc_id("day_", F.col("output.window.end")))
+def _with_day_doc(daily: DataFrame) -> DataFrame:
+    return daily.withColumn("doc_id", doc_id("day_", F.col("output.window.end")))
 
 
-def upsert_daily_totals(results: DataFrame) -> DataFrame:
-    """``doc_id, window_end, processed_events, occurrences`` per day."""
-    daily = daily_messages(results)
+def daily_totals_table(daily: DataFrame) -> DataFrame:
+    """Fold decoded DAILY_HASHTAGS messages into per-day totals."""
+    daily = _with_day_doc(daily)
     totals = (daily.groupBy("doc_id")
               .agg(F.max("output.window.end").alias("window_end"),
                    F.sum(F.coalesce(F.col("output.events"), F.lit(0))).alias("processed_events")))
@@ -68,21 +68,43 @@ def upsert_daily_totals(results: DataFrame) -> DataFrame:
                     F.coalesce(F.col("occurrences"), F.lit(0)).cast("long").alias("occurrences")))
 
 
-def upsert_daily_hashtags(results: DataFrame) -> DataFrame:
-    """``doc_id, key, tag, score``: the latest element per day document and key."""
-    elements = _elements(daily_messages(results)).where(F.col("key").isNotNull())
+def daily_hashtags_table(daily: DataFrame) -> DataFrame:
+    """Per day document and key, the latest element of decoded DAILY_HASHTAGS messages."""
+    elements = _elements(_with_day_doc(daily)).where(F.col("key").isNotNull())
     return _latest(elements, ["doc_id", "key"]).select("doc_id", "key", "tag", "score")
 
 
-def upsert_current_trends(results: DataFrame) -> DataFrame:
-    """The single current-trends row: the list of the latest window."""
-    trends = routed(results, "TRENDING_HASHTAGS")
-    winner = trends.orderBy(F.col("output.window.end").desc_nulls_last(), *_latest_first()).limit(1)
+def trend_winner(trends: DataFrame) -> DataFrame:
+    """The decoded TRENDING_HASHTAGS message with the latest window end, then publish time, then seq."""
+    return trends.orderBy(F.col("output.window.end").desc_nulls_last(), *_latest_first()).limit(1)
+
+
+def current_trends_row(winner: DataFrame) -> DataFrame:
     return winner.select(F.col("output.window.start").alias("window_start"),
                          F.col("output.window.end").alias("window_end"),
                          F.col("output.collection").alias("hashtags"))
 
 
+def upsert_activity(results: DataFrame) -> DataFrame:
+    """``doc_id, window_start, window_end, events`` of the 5-minute activity table."""
+    return activity_table(routed(results, "GLOBAL_EVENTS"))
+
+
+def upsert_daily_totals(results: DataFrame) -> DataFrame:
+    """``doc_id, window_end, processed_events, occurrences`` per day."""
+    return daily_totals_table(routed(results, "DAILY_HASHTAGS"))
+
+
+def upsert_daily_hashtags(results: DataFrame) -> DataFrame:
+    """``doc_id, key, tag, score``: the latest element per day document and key."""
+    return daily_hashtags_table(routed(results, "DAILY_HASHTAGS"))
+
+
+def upsert_current_trends(results: DataFrame) -> DataFrame:
+    """The single current-trends row: the list of the latest window."""
+    return current_trends_row(trend_winner(routed(results, "TRENDING_HASHTAGS")))
+
+
 def serving_rows(activity: DataFrame, totals: DataFrame, hashtags: DataFrame, trends: DataFrame) -> DataFrame:
     """The four tables as one keyed frame ``collection, doc_id, rank, key, tag, value``."""
     null_int, null_str = F.lit(None).cast("int"), F.lit(None).cast("string")
