@@ -61,7 +61,9 @@ def _folders():
 
         return pd.Series([fold_list(v) for v in lists], index=lists.index, dtype=object)
 
-    return fold, fold_tags, fold_tag_lists
+    # Marked nondeterministic (the keys are not) so the optimizer never copies
+    # the call into a pushed-down filter: each row is keyed once.
+    return fold, fold_tags.asNondeterministic(), fold_tag_lists.asNondeterministic()
 
 
 fold_tag, _fold_tags, _fold_tag_lists = _folders()
