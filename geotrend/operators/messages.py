@@ -31,9 +31,9 @@ def read_posts(messages: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_text").isNull(), F.lit("bad_utf8"))
               .when(~is_json_object(F.col("_text")), F.lit("bad_json")))
     staged = staged.withColumn("reject_reason", reason)
-    good = F.col("reject_reason").isNull()
-    post = F.from_json(F.col("_text"), POST)
-    fields = [F.when(good, post[f]).alias(f) for f in ("id", "timestamp", "hashtags", "coordinates")]
+    # Parsed once into one struct column; the fields are read from it.
+    staged = staged.withColumn("_post", F.when(F.col("reject_reason").isNull(), F.from_json(F.col("_text"), POST)))
+    fields = [F.col("_post")[f].alias(f) for f in ("id", "timestamp", "hashtags", "coordinates")]
     return staged.select("message_id", "publish_time", "event_id", *fields, "reject_reason")
 
 
@@ -104,13 +104,11 @@ def unwrap_push(requests: DataFrame) -> DataFrame:
     is an object.
     """
     body = F.col("body")
-    parsed = F.from_json(body, "message struct<data string, messageId string>")
-    data = parsed["message"]["data"]
-    raw = F.when(data.rlike(_BASE64_SHAPE), base64_bytes(data))
-    staged = requests.select(
-        "request_id", utc(F.col("received_at")).alias("received_at"),
-        is_json_object(body).alias("_is_obj"), parsed["message"].alias("_msg"),
-        raw.alias("_raw"), data.alias("_data"))
+    parsed = requests.select(
+        "request_id", utc(F.col("received_at")).alias("received_at"), is_json_object(body).alias("_is_obj"),
+        F.from_json(body, "message struct<data string, messageId string>")["message"].alias("_msg"))
+    staged = parsed.withColumn("_data", F.col("_msg")["data"])
+    staged = staged.withColumn("_raw", F.when(F.col("_data").rlike(_BASE64_SHAPE), base64_bytes(F.col("_data"))))
     text = utf8_text(F.col("_raw"))
     staged = staged.withColumn("_text", text)
     reason = (F.when(~F.col("_is_obj"), F.lit("no_body"))
@@ -120,15 +118,12 @@ def unwrap_push(requests: DataFrame) -> DataFrame:
               .when(F.col("_text").isNull(), F.lit("bad_utf8"))
               .when(~is_json_object(F.col("_text")), F.lit("bad_json")))
     staged = staged.withColumn("reject_reason", reason)
-    good = F.col("reject_reason").isNull()
-    post = F.from_json(F.col("_text"), POST)
+    # Parsed once into one struct column; the fields are read from it.
+    staged = staged.withColumn("_post", F.when(F.col("reject_reason").isNull(), F.from_json(F.col("_text"), POST)))
     return staged.select(
         "request_id", "received_at",
         F.col("_msg")["messageId"].alias("message_id"),
-        F.when(good, post["id"]).alias("id"),
-        F.when(good, post["timestamp"]).alias("timestamp"),
-        F.when(good, post["hashtags"]).alias("hashtags"),
-        F.when(good, post["coordinates"]).alias("coordinates"),
+        *[F.col("_post")[f].alias(f) for f in ("id", "timestamp", "hashtags", "coordinates")],
         "reject_reason")
 
 
