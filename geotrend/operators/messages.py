@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotrend.functions.fence import once
 from geotrend.functions.payload import base64_bytes, event_id, is_json_object, utf8_text
 from geotrend.functions.timefmt import epoch_seconds, label, seconds_to_timestamp, utc
 from geotrend.schemas import ENVELOPE, POST
@@ -27,12 +28,12 @@ def read_posts(messages: DataFrame) -> DataFrame:
     """
     text = utf8_text(F.col("data"))
     staged = messages.select("message_id", utc(F.col("publish_time")).alias("publish_time"),
-                             event_id(F.col("attributes")).alias("event_id"), text.alias("_text"))
+                             event_id(F.col("attributes")).alias("event_id"), once(text).alias("_text"))
     reason = (F.when(F.col("_text").isNull(), F.lit("bad_utf8"))
               .when(~is_json_object(F.col("_text")), F.lit("bad_json")))
     staged = staged.withColumn("reject_reason", reason)
     # Parsed once into one struct column; the fields are read from it.
-    staged = staged.withColumn("_post", F.when(F.col("reject_reason").isNull(), F.from_json(F.col("_text"), POST)))
+    staged = staged.withColumn("_post", once(F.when(F.col("reject_reason").isNull(), F.from_json(F.col("_text"), POST))))
     fields = [F.col("_post")[f].alias(f) for f in ("id", "timestamp", "hashtags", "coordinates")]
     return staged.select("message_id", "publish_time", "event_id", *fields, "reject_reason")
 
@@ -83,7 +84,7 @@ def message_occurrences(posts: DataFrame) -> DataFrame:
 def has_field(messages: DataFrame, field: str = "venue") -> DataFrame:
     """Messages whose JSON object payload has ``field`` at top level, even when null."""
     text = utf8_text(F.col("data"))
-    staged = messages.select("message_id", text.alias("_text"))
+    staged = messages.select("message_id", once(text).alias("_text"))
     keys = F.json_object_keys(F.col("_text"))
     kept = staged.where(F.coalesce(F.array_contains(keys, F.lit(field)), F.lit(False)))
     value = F.get_json_object(F.col("_text"), f"$['{field}']")
@@ -106,11 +107,10 @@ def unwrap_push(requests: DataFrame) -> DataFrame:
     body = F.col("body")
     parsed = requests.select(
         "request_id", utc(F.col("received_at")).alias("received_at"), is_json_object(body).alias("_is_obj"),
-        F.from_json(body, "message struct<data string, messageId string>")["message"].alias("_msg"))
+        once(F.from_json(body, "message struct<data string, messageId string>")["message"]).alias("_msg"))
     staged = parsed.withColumn("_data", F.col("_msg")["data"])
-    staged = staged.withColumn("_raw", F.when(F.col("_data").rlike(_BASE64_SHAPE), base64_bytes(F.col("_data"))))
-    text = utf8_text(F.col("_raw"))
-    staged = staged.withColumn("_text", text)
+    staged = staged.withColumn("_raw", once(F.when(F.col("_data").rlike(_BASE64_SHAPE), base64_bytes(F.col("_data")))))
+    staged = staged.withColumn("_text", once(utf8_text(F.col("_raw"))))
     reason = (F.when(~F.col("_is_obj"), F.lit("no_body"))
               .when(F.col("_msg").isNull(), F.lit("no_message"))
               .when(F.col("_data").isNull(), F.lit("no_data"))
@@ -119,7 +119,7 @@ def unwrap_push(requests: DataFrame) -> DataFrame:
               .when(~is_json_object(F.col("_text")), F.lit("bad_json")))
     staged = staged.withColumn("reject_reason", reason)
     # Parsed once into one struct column; the fields are read from it.
-    staged = staged.withColumn("_post", F.when(F.col("reject_reason").isNull(), F.from_json(F.col("_text"), POST)))
+    staged = staged.withColumn("_post", once(F.when(F.col("reject_reason").isNull(), F.from_json(F.col("_text"), POST))))
     return staged.select(
         "request_id", "received_at",
         F.col("_msg")["messageId"].alias("message_id"),
@@ -158,9 +158,9 @@ def decode_envelopes(results: DataFrame) -> DataFrame:
     """
     text = utf8_text(F.col("data"))
     staged = results.select("message_id", "seq", utc(F.col("publish_time")).alias("publish_time"),
-                            text.alias("_text"))
+                            once(text).alias("_text"))
     env = F.when(is_json_object(F.col("_text")), F.from_json(F.col("_text"), ENVELOPE))
-    staged = staged.withColumn("_env", env)
+    staged = staged.withColumn("_env", once(env))
     cat = F.col("_env.category")
     well_formed = F.col("_env").isNotNull() & cat.isNotNull() & F.col("_env.output").isNotNull()
     reason = (F.when(~F.coalesce(well_formed, F.lit(False)), F.lit("bad_format"))
