@@ -40,6 +40,7 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     ranged = spark.read.parquet(path)
     slices = (ranged.groupBy("_task", *groups)
               .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")))
+    # One row per (task, group): at most tasks + groups rows, even without groups.
     before = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("_task", *groups, "_first",
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
