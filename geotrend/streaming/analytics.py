@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from geotrend.operators import counts, messages, topk
 from geotrend.plans.topic import ROW_COLUMNS
 from geotrend.sources.tables import read_table_stream
+from geotrend.streaming.panes import pane_stream
 from geotrend.streaming.sinks import overwrite_partitions, run_available
 
 LATENESS = "10 minutes"
@@ -104,3 +105,12 @@ def trending_stream(spark: SparkSession, landing: str, out: str, top: int = 5) -
     writer = (per_window.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: refresh_top(df, bid, out, top)))
     run_available(writer, f"{out}/_checkpoint")
+
+
+def panes_to_sink(spark: SparkSession, landing: str, out: str, duration: str, keys: list[str], every: int,
+                  accumulate: bool, value: str) -> None:
+    """Emit count-triggered panes of the input topic's occurrences to an exactly-once Parquet sink."""
+    topic = read_table_stream(spark, landing, "topic_messages", files_per_trigger=1)
+    panes = pane_stream(stream_occurrences(topic), duration, keys, every, accumulate, value=value)
+    writer = panes.writeStream.format("parquet").option("path", f"{out}/panes").outputMode("append")
+    run_available(writer, f"{out}/_checkpoint")

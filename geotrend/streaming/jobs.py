@@ -89,3 +89,21 @@ def refresh_clusters(spark: SparkSession, folder: str) -> DataFrame:
     last = views.agg(F.max("batch_id")).first()[0]
     return (views.where(F.col("batch_id") == last)
             .select("request_id", "cluster_id", "lon", "lat", "point_count", F.col("batch_id").alias("refresh")))
+
+
+def daily_panes_stream(spark: SparkSession, folder: str, every: int = 10) -> DataFrame:
+    """Daily branch of the streaming analytics: running day totals per key and spelling every ``every`` occurrences."""
+    def run(s: SparkSession, landing: str, out: str) -> None:
+        analytics.panes_to_sink(s, landing, out, "1 day", ["key", "tag"], every, True, "score")
+
+    out = backfill(spark, folder, "topic_messages", "publish_time", "daily_panes_stream", run)
+    return spark.read.parquet(f"{out}/panes").select("window_start", "key", "tag", "pane_index", "score")
+
+
+def activity_panes_stream(spark: SparkSession, folder: str, every: int = 20) -> DataFrame:
+    """Activity branch of the streaming analytics: new occurrences per 5-minute window every ``every`` arrivals."""
+    def run(s: SparkSession, landing: str, out: str) -> None:
+        analytics.panes_to_sink(s, landing, out, "5 minutes", [], every, False, "snapshot")
+
+    out = backfill(spark, folder, "topic_messages", "publish_time", "activity_panes_stream", run)
+    return spark.read.parquet(f"{out}/panes").select("window_start", "pane_index", "snapshot")

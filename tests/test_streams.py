@@ -114,3 +114,37 @@ def test_refresh_clusters_cover_open_views(spark, sample):
     rows = jobs.refresh_clusters(spark, sample).collect()
     assert rows and all(r["point_count"] >= 1 for r in rows)
     assert len({r["refresh"] for r in rows}) == 1
+
+
+def _groups(rows, keys):
+    out = {}
+    for r in rows:
+        out.setdefault(tuple(r[k] for k in keys), []).append(r)
+    for v in out.values():
+        v.sort(key=lambda r: r["pane_index"])
+    return out
+
+
+def test_activity_panes_stream_follow_the_count_trigger(spark, sample):
+    rows = jobs.activity_panes_stream(spark, sample).collect()
+    con = duck(sample)
+    low, high = _bounds(con, "5 MINUTE", "1", "occ_low"), _bounds(con, "5 MINUTE", "1", "occ_high")
+    for (start,), panes in _groups(rows, ["window_start"]).items():
+        assert [p["pane_index"] for p in panes] == list(range(len(panes)))
+        assert all(p["snapshot"] == 20 for p in panes[:-1]) and 0 < panes[-1]["snapshot"] <= 20
+        total = sum(p["snapshot"] for p in panes)
+        key = (start.replace(tzinfo=None), 1)
+        assert total <= high.get(key, 0)
+        if panes[-1]["snapshot"] < 20:
+            assert total >= low.get(key, 0)
+
+
+def test_daily_panes_stream_accumulate_by_ten(spark, sample):
+    rows = jobs.daily_panes_stream(spark, sample).collect()
+    con = duck(sample)
+    high = _bounds(con, "1 DAY", '"key", tag', "occ_high")
+    for (start, key, tag), panes in _groups(rows, ["window_start", "key", "tag"]).items():
+        assert [p["pane_index"] for p in panes] == list(range(len(panes)))
+        assert all(p["score"] == 10 * (i + 1) for i, p in enumerate(panes[:-1]))
+        assert 10 * (len(panes) - 1) < panes[-1]["score"] <= 10 * len(panes)
+        assert panes[-1]["score"] <= high.get((start.replace(tzinfo=None), key, tag), 0)
