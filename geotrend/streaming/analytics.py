@@ -45,7 +45,7 @@ def _log_batch(batch: DataFrame, batch_id: int, log: str, partition_by: list[str
 
 def count_stream(spark: SparkSession, landing: str, out: str, duration: str = counts.ACTIVITY) -> None:
     """Run the counting stream: changed counts per micro-batch go to ``out/log``."""
-    topic = read_table_stream(spark, landing, "topic_messages", files_per_trigger=1)
+    topic = read_table_stream(spark, landing, "topic_messages")
     per_window = counts.windowed_hashtag_counts(stream_occurrences(topic), duration)
     writer = (per_window.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: _log_batch(df, bid, f"{out}/log", ["batch_id"])))
@@ -100,7 +100,7 @@ def refresh_top(batch: DataFrame, batch_id: int, out: str, top: int) -> None:
 
 def trending_stream(spark: SparkSession, landing: str, out: str, top: int = 5) -> None:
     """Live top ``top`` per open 30-minute window, kept in ``out/top``."""
-    topic = read_table_stream(spark, landing, "topic_messages", files_per_trigger=1)
+    topic = read_table_stream(spark, landing, "topic_messages")
     per_window = counts.windowed_hashtag_counts(stream_occurrences(topic), counts.TRENDING)
     writer = (per_window.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: refresh_top(df, bid, out, top)))
@@ -110,7 +110,7 @@ def trending_stream(spark: SparkSession, landing: str, out: str, top: int = 5) -
 def panes_to_sink(spark: SparkSession, landing: str, out: str, duration: str, keys: list[str], every: int,
                   accumulate: bool, value: str) -> None:
     """Emit count-triggered panes of the input topic's occurrences to an exactly-once Parquet sink."""
-    topic = read_table_stream(spark, landing, "topic_messages", files_per_trigger=1)
+    topic = read_table_stream(spark, landing, "topic_messages")
     panes = pane_stream(stream_occurrences(topic), duration, keys, every, accumulate, value=value)
     writer = panes.writeStream.format("parquet").option("path", f"{out}/panes").outputMode("append")
     run_available(writer, f"{out}/_checkpoint")

@@ -53,7 +53,7 @@ def append_new_posts(batch: DataFrame, batch_id: int, out: str) -> None:
 def statuses_to_posts(spark: SparkSession, landing: str, out: str) -> None:
     """Run the ingest stream over what has landed, resuming from its checkpoint."""
     create_empty(spark, f"{out}/posts", POSTS_TABLE, ["day"])
-    stream = read_table_stream(spark, landing, "statuses", files_per_trigger=1)
+    stream = read_table_stream(spark, landing, "statuses")
     writer = stream.writeStream.foreachBatch(lambda df, bid: append_new_posts(df, bid, out))
     run_available(writer, f"{out}/_checkpoint")
 
@@ -64,7 +64,7 @@ def read_posts_table(spark: SparkSession, out: str) -> DataFrame:
 
 def push_dots(spark: SparkSession, landing: str, out: str) -> None:
     """Append every good push point as a GeoJSON dot, exactly once, to a Parquet sink."""
-    stream = read_table_stream(spark, landing, "push_requests", files_per_trigger=1)
+    stream = read_table_stream(spark, landing, "push_requests")
     dots = (messages.push_points(stream).where(F.col("reject_reason").isNull())
             .select("request_id", "ts", geo.point_feature(F.col("lon"), F.col("lat")).alias("feature")))
     writer = dots.writeStream.format("parquet").option("path", f"{out}/dots").outputMode("append")

@@ -1,10 +1,11 @@
 """Stream jobs over stored tables, run as a backfill with a stop and a restart.
 
-Each job lands its table into a fresh landing folder in arrival order (see
-:mod:`geotrend.streaming.replay`), runs its stream over the first half,
-stops, lands the rest and runs again from the same checkpoint, then returns
-the final state of its output tables.  Outputs live under a fresh folder
-in the session's shared checkpoint folder.
+Each job lands its table into a fresh landing folder range by range in
+arrival order (see :mod:`geotrend.streaming.replay`); after each range it
+runs its stream over what has landed and stops, so every later range is
+read by a restart from the same checkpoint.  It then returns the final
+state of its output tables.  Outputs live under a fresh folder in the
+session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -33,15 +34,14 @@ TOP_TABLE = T.StructType([
 
 def backfill(spark: SparkSession, folder: str, table: str, time_col: str, name: str,
              run: Callable[[SparkSession, str, str], None], parts: int = PARTS) -> str:
-    """Replay ``table`` through ``run`` in two legs with a restart between; return the output folder."""
+    """Replay ``table`` through ``run`` range by range, restarting after each; return the output folder."""
     use_utc(spark)
     base = new_run_dir(spark, name)
     landing, out = f"{base}/landing", f"{base}/out"
     replay = Replay(read_table(spark, folder, table), time_col, landing, parts)
-    replay.land(range(parts // 2))
-    run(spark, landing, out)
-    replay.land(range(parts // 2, parts))
-    run(spark, landing, out)
+    for k in range(parts):
+        replay.land([k])
+        run(spark, landing, out)
     return out
 
 

@@ -77,6 +77,6 @@ def refresh(batch: DataFrame, batch_id: int, out: str, viewports: DataFrame, lim
 def refresh_stream(spark: SparkSession, landing: str, out: str, viewports: DataFrame,
                    limit: int = 100_000, min_new: int = 5) -> None:
     create_empty(spark, f"{out}/snapshot", SNAPSHOT, ["batch_id"])
-    stream = read_table_stream(spark, landing, "push_requests", files_per_trigger=1)
+    stream = read_table_stream(spark, landing, "push_requests")
     writer = stream.writeStream.foreachBatch(lambda df, bid: refresh(df, bid, out, viewports, limit, min_new))
     run_available(writer, f"{out}/_checkpoint")

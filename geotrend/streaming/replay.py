@@ -1,10 +1,10 @@
 """Land a stored table into a folder as an ordered series of files.
 
-A stream over a landing folder reads files oldest first.  To backfill a
-stream from a table (or to rehearse a stop and restart), the table is cut
-into ``parts`` consecutive ranges of its arrival-time column and each range
-is landed as one file, in order, so the stream replays the rows in arrival
-order, one range per micro-batch.
+To backfill a stream from a table (or to rehearse stops and restarts), the
+table is cut into ``parts`` consecutive ranges of its arrival-time column.
+Each range is landed with the write's natural parallelism (many files), and
+the caller runs the stream over what has landed before landing the next
+range, so the stream sees the rows range by range, in arrival order.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class Replay:
         return F.least(F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)), F.lit(self.parts - 1))
 
     def land(self, parts: Iterable[int]) -> None:
-        """Land the given ranges, each as one file, in the order given."""
+        """Land the given ranges in the order given."""
         for k in parts:
             rows = self.table.where(self._part() == k).sortWithinPartitions(self.time_col)
-            rows.coalesce(1).write.mode("append").parquet(self.landing)
+            rows.write.mode("append").parquet(self.landing)

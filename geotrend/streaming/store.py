@@ -77,7 +77,7 @@ def fold_results(batch: DataFrame, batch_id: int, out: str) -> None:
 def results_to_tables(spark: SparkSession, landing: str, out: str) -> None:
     """Run the store stream over what has landed, resuming from its checkpoint."""
     create_empty(spark, f"{out}/trends", WINNERS, ["batch_id"])
-    stream = read_table_stream(spark, landing, "result_messages", files_per_trigger=1)
+    stream = read_table_stream(spark, landing, "result_messages")
     writer = stream.writeStream.foreachBatch(lambda df, bid: fold_results(df, bid, out))
     run_available(writer, f"{out}/_checkpoint")
 
