@@ -24,7 +24,9 @@ def reference_sql() -> dict[str, str]:
     out = {}
     for path in sorted(_SQL.glob("[!_]*.sql")):
         text = path.read_text()
-        for name, body in parts.items():
-            text = text.replace("{" + name + "}", body)
+        # Fragments may name other fragments: splice until none is left.
+        while any("{" + name + "}" in text for name in parts):
+            for name, body in parts.items():
+                text = text.replace("{" + name + "}", body)
         out[path.stem] = text
     return out

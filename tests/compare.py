@@ -53,3 +53,24 @@ def diff(got: Counter, want: Counter, limit: int = 5) -> str:
     extra = list((got - want).elements())[:limit]
     missing = list((want - got).elements())[:limit]
     return f"got {sum(got.values())} rows, want {sum(want.values())}; extra {extra}; missing {missing}"
+
+
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: Counter, want: Counter, tol: float = 1e-6) -> bool:
+    """Equal multisets of rows, floats compared with a relative tolerance."""
+    extra, missing = list((got - want).elements()), list((want - got).elements())
+    if len(extra) != len(missing):
+        return False
+    for row in extra:
+        match = next((i for i, m in enumerate(missing) if _close(row, m, tol)), None)
+        if match is None:
+            return False
+        missing.pop(match)
+    return True
