@@ -1,2 +1,2 @@
-{clusters}
+{fixed_levels}
 SELECT zoom, cluster_id, lon, lat, point_count FROM clusters

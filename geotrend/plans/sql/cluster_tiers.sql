@@ -1,4 +1,4 @@
-{clusters}
+{fixed_levels}
 SELECT zoom, cluster_id, point_count,
        CASE WHEN point_count = 1 THEN 'point' WHEN point_count < 100 THEN 'small'
             WHEN point_count < 750 THEN 'medium' ELSE 'large' END AS tier,
