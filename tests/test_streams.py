@@ -18,7 +18,9 @@ def sample(data_root):
     return str(Path(data_root) / "sf0.01")
 
 
-def test_status_stream_holds_each_kept_id_once(spark, sample):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_status_stream_holds_each_kept_id_once(spark, data_root, name):
+    sample = str(Path(data_root) / name)
     got = jobs.statuses_stream_ingest(spark, sample)
     assert got.count() == got.select("id").distinct().count()
     want = post_rows(table(spark, sample, "statuses"), box=WORLD)
