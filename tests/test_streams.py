@@ -29,7 +29,9 @@ def test_status_stream_holds_each_kept_id_once(spark, data_root, name):
     assert g == w, diff(g, w)
 
 
-def test_dots_are_every_good_request_once(spark, sample):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_dots_are_every_good_request_once(spark, data_root, name):
+    sample = str(Path(data_root) / name)
     got = jobs.live_dots(spark, sample)
     want = (messages.push_points(table(spark, sample, "push_requests")).where(F.col("reject_reason").isNull())
             .select("request_id", "ts", "lon", "lat"))
@@ -39,7 +41,9 @@ def test_dots_are_every_good_request_once(spark, sample):
     assert g == w, diff(g, w)
 
 
-def test_store_stream_equals_batch_store(spark, sample):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_store_stream_equals_batch_store(spark, data_root, name):
+    sample = str(Path(data_root) / name)
     g = spark_rows(jobs.serving_store_stream(spark, sample))
     w = spark_rows(serving.serving_store_update(spark, sample))
     assert g == w, diff(g, w)
