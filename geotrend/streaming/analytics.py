@@ -18,16 +18,16 @@ from geotrend.operators import counts, messages, topk
 from geotrend.plans.topic import ROW_COLUMNS
 from geotrend.sources.tables import read_table_stream
 from geotrend.streaming.panes import pane_stream
-from geotrend.streaming.sinks import overwrite_partitions, run_available
+from geotrend.streaming.sinks import create_empty, overwrite_partitions, run_available
 
 LATENESS = "10 minutes"
 
-COUNT_LOG = T.StructType([
+TOP_TABLE = T.StructType([
+    T.StructField("rank", T.IntegerType()),
     T.StructField("key", T.StringType()),
     T.StructField("tag", T.StringType()),
     T.StructField("score", T.LongType()),
     T.StructField("window_start", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -81,25 +81,33 @@ def rolled_up_results(spark: SparkSession, out: str, top: int = 5) -> DataFrame:
 
 
 def refresh_top(batch: DataFrame, batch_id: int, out: str, top: int) -> None:
-    """Log one micro-batch of changed 30-minute counts and re-rank the windows it touched."""
+    """Log one micro-batch of changed 30-minute counts and re-rank the windows it touched.
+
+    Counts only grow, so a window's new leaders are among its previous
+    leaders and the keys changed in this batch: any other key is still
+    outranked by the previous ``top``.  Re-ranking therefore reads only the
+    stored leaders of the touched windows, never the whole log.
+    """
     spark = batch.sparkSession
-    batch.persist()
+    changed = batch.select("window_start", "key", "tag", "score").persist()
     try:
-        _log_batch(batch.select("window_start", "key", "tag", "score"), batch_id, f"{out}/log",
-                   ["window_start", "batch_id"])
+        _log_batch(changed, batch_id, f"{out}/log", ["batch_id"])
         # Windows touched by one micro-batch: those still open within the watermark.
-        touched = [r["window_start"] for r in batch.select("window_start").distinct().collect()]
+        touched = [r["window_start"] for r in changed.select("window_start").distinct().collect()]
         if touched:
-            log = spark.read.schema(COUNT_LOG).parquet(f"{out}/log").where(F.col("window_start").isin(touched))
-            ranked = topk.top_n_per_group(latest_counts(log, ["window_start", "key", "tag"]), ["window_start"], top)
+            leaders = (spark.read.schema(TOP_TABLE).parquet(f"{out}/top")
+                       .where(F.col("window_start").isin(touched)).drop("rank"))
+            kept = leaders.join(changed, ["window_start", "key", "tag"], "left_anti")
+            ranked = topk.top_n_per_group(changed.unionByName(kept), ["window_start"], top)
             overwrite_partitions(ranked.select("window_start", F.col("rank").cast("int").alias("rank"),
                                                "key", "tag", "score"), f"{out}/top", ["window_start"])
     finally:
-        batch.unpersist()
+        changed.unpersist()
 
 
 def trending_stream(spark: SparkSession, landing: str, out: str, top: int = 5) -> None:
     """Live top ``top`` per open 30-minute window, kept in ``out/top``."""
+    create_empty(spark, f"{out}/top", TOP_TABLE, ["window_start"])
     topic = read_table_stream(spark, landing, "topic_messages")
     per_window = counts.windowed_hashtag_counts(stream_occurrences(topic), counts.TRENDING)
     writer = (per_window.writeStream.outputMode("update")

@@ -14,7 +14,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from geotrend.session import new_run_dir, use_utc
 from geotrend.sources.tables import read_table
@@ -23,15 +22,6 @@ from geotrend.streaming.replay import Replay
 
 PARTS = 8
 
-TOP_TABLE = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("score", T.LongType()),
-])
-
-
 def backfill(spark: SparkSession, folder: str, table: str, time_col: str, name: str,
              run: Callable[[SparkSession, str, str], None], parts: int = PARTS) -> str:
     """Replay ``table`` through ``run`` range by range, restarting after each; return the output folder."""
@@ -67,7 +57,8 @@ def hashtag_analytics_stream(spark: SparkSession, folder: str) -> DataFrame:
 def live_trending(spark: SparkSession, folder: str) -> DataFrame:
     """Top five per 30-minute window, re-ranked as counts grow."""
     out = backfill(spark, folder, "topic_messages", "publish_time", "live_trending", analytics.trending_stream)
-    return spark.read.schema(TOP_TABLE).parquet(f"{out}/top").select("window_start", "rank", "key", "tag", "score")
+    return (spark.read.schema(analytics.TOP_TABLE).parquet(f"{out}/top")
+            .select("window_start", "rank", "key", "tag", "score"))
 
 
 def serving_store_stream(spark: SparkSession, folder: str) -> DataFrame:

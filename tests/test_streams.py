@@ -154,3 +154,15 @@ def test_daily_panes_stream_accumulate_by_ten(spark, sample):
         assert all(p["score"] == 10 * (i + 1) for i, p in enumerate(panes[:-1]))
         assert 10 * (len(panes) - 1) < panes[-1]["score"] <= 10 * len(panes)
         assert panes[-1]["score"] <= high.get((start.replace(tzinfo=None), key, tag), 0)
+
+
+def test_incremental_leaders_equal_a_full_rerank_of_the_log(spark, sample):
+    from geotrend.operators import topk
+    from geotrend.streaming import analytics
+
+    out = jobs.backfill(spark, sample, "topic_messages", "publish_time", "trending-check", analytics.trending_stream)
+    latest = analytics.latest_counts(spark.read.parquet(f"{out}/log"), ["window_start", "key", "tag"])
+    full = topk.top_n_per_group(latest, ["window_start"], 5).select("window_start", "rank", "key", "tag", "score")
+    kept = spark.read.schema(analytics.TOP_TABLE).parquet(f"{out}/top").select("window_start", "rank", "key", "tag", "score")
+    g, w = spark_rows(kept), spark_rows(full)
+    assert g == w, diff(g, w)
