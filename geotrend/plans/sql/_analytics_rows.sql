@@ -4,7 +4,7 @@
                                  ORDER BY publish_time NULLS LAST, message_id NULLS LAST) AS rn
     FROM posts WHERE hashtags IS NOT NULL
 ), occ AS (
-    SELECT to_timestamp(floor(ts_seconds))::TIMESTAMP AS ts, h.tag AS tag, h."key" AS "key"
+    SELECT make_timestamp(CAST(floor(ts_seconds) * 1000000 AS BIGINT)) AS ts, h.tag AS tag, h."key" AS "key"
     FROM (SELECT ts_seconds, unnest(hashtags) AS h FROM used WHERE rn = 1 AND ts_seconds IS NOT NULL)
     WHERE h.tag IS NOT NULL AND h."key" IS NOT NULL
 ), daily AS (

@@ -35,7 +35,7 @@ WITH b AS (
     FROM located
 ), good AS (
     SELECT request_id, message_id, json_extract_string(txt, '$.id') AS id,
-           coalesce(to_timestamp(floor(TRY_CAST(json_extract(txt, '$.timestamp') AS DOUBLE)))::TIMESTAMP, received_at) AS ts,
+           coalesce(make_timestamp(CAST(floor(TRY_CAST(json_extract(txt, '$.timestamp') AS DOUBLE)) * 1000000 AS BIGINT)), received_at) AS ts,
            coords[1] AS lon, coords[2] AS lat
     FROM points WHERE reject_reason IS NULL
 )

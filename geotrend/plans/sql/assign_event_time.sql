@@ -1,3 +1,3 @@
 {topic_posts}
-SELECT message_id, event_id, to_timestamp(floor(ts_seconds))::TIMESTAMP AS ts, publish_time
+SELECT message_id, event_id, make_timestamp(CAST(floor(ts_seconds) * 1000000 AS BIGINT)) AS ts, publish_time
 FROM posts

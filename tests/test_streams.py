@@ -55,7 +55,7 @@ WITH t AS (
     FROM topic_messages
 ), p AS (
     SELECT message_id, publish_time, coalesce(attr_id, json_extract_string(txt, '$.id')) AS event_id,
-           to_timestamp(floor(TRY_CAST(json_extract(txt, '$.timestamp') AS DOUBLE)))::TIMESTAMP AS ts,
+           make_timestamp(CAST(floor(TRY_CAST(json_extract(txt, '$.timestamp') AS DOUBLE)) * 1000000 AS BIGINT)) AS ts,
            TRY_CAST(json_extract(txt, '$.hashtags') AS STRUCT(tag VARCHAR, "key" VARCHAR)[]) AS hashtags
     FROM t WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
 ), timed AS (
