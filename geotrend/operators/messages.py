@@ -54,12 +54,17 @@ def assign_event_time(posts: DataFrame, lateness: str | None = None) -> DataFram
     return stamped.withWatermark("ts", lateness) if lateness else stamped
 
 
+def _event_identity() -> Column:
+    """The event key, or the message id for a message that carries no event id at all."""
+    return F.coalesce(F.col("event_key"), F.concat(F.lit("\u0000"), F.col("message_id")))
+
+
 def first_per_event(posts: DataFrame, count_copies: bool = False) -> DataFrame:
     """One post per event id: the earliest publish time, then smallest message id.
 
     Rows without any event id are kept apart, one per message id.
     """
-    part = F.coalesce(F.col("event_key"), F.concat(F.lit("\u0000"), F.col("message_id")))
+    part = _event_identity()
     w = Window.partitionBy(part).orderBy(F.col("publish_time").asc_nulls_last(), F.col("message_id").asc_nulls_last())
     ranked = posts.withColumn("_rn", F.row_number().over(w))
     if count_copies:
@@ -70,7 +75,8 @@ def first_per_event(posts: DataFrame, count_copies: bool = False) -> DataFrame:
 def dedupe_events_stream(posts: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Streaming form: drop repeats of an event id within the watermark on ``ts``."""
     return (posts.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
-            .dropDuplicatesWithinWatermark(["event_key"]))
+            .withColumn("_identity", _event_identity())
+            .dropDuplicatesWithinWatermark(["_identity"]).drop("_identity"))
 
 
 def message_occurrences(posts: DataFrame) -> DataFrame:

@@ -18,11 +18,13 @@ from geotrend.functions.timefmt import epoch_seconds, parse_feed_time, utc
 WORLD = (-180.0, -90.0, 180.0, 90.0)
 
 
-def _lon(df: DataFrame) -> Column:
+def point_lon() -> Column:
+    """Longitude of a status point (first coordinate), null when absent."""
     return F.try_element_at(F.col("coordinates.coordinates"), F.lit(1))
 
 
-def _lat(df: DataFrame) -> Column:
+def point_lat() -> Column:
+    """Latitude of a status point (second coordinate), null when absent."""
     return F.try_element_at(F.col("coordinates.coordinates"), F.lit(2))
 
 
@@ -32,16 +34,16 @@ def ingest_statuses(raw: DataFrame) -> DataFrame:
         "id",
         "created_at",
         F.col("entities.hashtags.text").alias("hashtag_texts"),
-        _lon(raw).alias("lon"),
-        _lat(raw).alias("lat"),
+        point_lon().alias("lon"),
+        point_lat().alias("lat"),
         utc(F.col("ingested_at")).alias("ingested_at"),
     )
 
 
-def has_point(df: DataFrame) -> Column:
+def has_point() -> Column:
     """Two non-null coordinates."""
     c = F.col("coordinates.coordinates")
-    return F.coalesce((F.size(c) >= 2) & _lon(df).isNotNull() & _lat(df).isNotNull(), F.lit(False))
+    return F.coalesce((F.size(c) >= 2) & point_lon().isNotNull() & point_lat().isNotNull(), F.lit(False))
 
 
 def in_box(lon: Column, lat: Column, box=WORLD) -> Column:
@@ -56,8 +58,8 @@ def filter_geotagged(statuses: DataFrame) -> DataFrame:
 
 def filter_bbox(statuses: DataFrame, box=WORLD) -> DataFrame:
     """Statuses whose point lies in ``box`` = (west, south, east, north), edges included."""
-    return (statuses.where(has_point(statuses))
-            .select("*", _lon(statuses).alias("lon"), _lat(statuses).alias("lat"))
+    return (statuses.where(has_point())
+            .select("*", point_lon().alias("lon"), point_lat().alias("lat"))
             .where(in_box(F.col("lon"), F.col("lat"), box)))
 
 
@@ -92,8 +94,8 @@ def with_post_fields(statuses: DataFrame) -> DataFrame:
     texts = F.coalesce(F.col("entities.hashtags.text"), F.array().cast("array<string>"))
     with_keys = statuses.select(
         "*",
-        _lon(statuses).alias("lon"),
-        _lat(statuses).alias("lat"),
+        point_lon().alias("lon"),
+        point_lat().alias("lat"),
         texts.alias("_texts"),
         hashtag_keys(texts).alias("_keys"),
     )
@@ -108,9 +110,9 @@ def located_statuses(statuses: DataFrame, box=None) -> DataFrame:
 
     With ``box``, only points inside it are kept, before repeats are removed.
     """
-    keep = has_point(statuses)
+    keep = has_point()
     if box is not None:
-        keep = keep & in_box(_lon(statuses), _lat(statuses), box)
+        keep = keep & in_box(point_lon(), point_lat(), box)
     kept = (statuses.select("id", "entities", "coordinates", "ingested_at", "text",
                             parse_feed_time(F.col("created_at")).alias("ts"))
             .where(keep & F.col("ts").isNotNull()))

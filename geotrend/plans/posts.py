@@ -123,10 +123,8 @@ def _status_rejects(s: DataFrame) -> DataFrame:
 
 def status_reasons(s: DataFrame) -> DataFrame:
     """The listener's reason to set each status aside (null when it is kept)."""
-    lon = F.try_element_at(F.col("coordinates.coordinates"), F.lit(1))
-    lat = F.try_element_at(F.col("coordinates.coordinates"), F.lit(2))
-    reason = (F.when(~st.has_point(s), F.lit("no_coordinates"))
-              .when(~st.in_box(lon, lat), F.lit("out_of_box"))
+    reason = (F.when(~st.has_point(), F.lit("no_coordinates"))
+              .when(~st.in_box(st.point_lon(), st.point_lat()), F.lit("out_of_box"))
               .when(parse_feed_time(F.col("created_at")).isNull(), F.lit("bad_created_at")))
     return s.select("id", reason.alias("reason"))
 
