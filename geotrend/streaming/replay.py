@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class Replay:
@@ -21,19 +22,27 @@ class Replay:
         self.time_col = time_col
         self.landing = landing
         self.parts = parts
-        bounds = table.agg(F.min(F.unix_micros(F.col(time_col).cast("timestamp"))).alias("lo"),
-                           F.max(F.unix_micros(F.col(time_col).cast("timestamp"))).alias("hi")).first()
-        self.lo = bounds["lo"] or 0
-        self.hi = bounds["hi"] or 0
-
-    def _part(self):
-        t = F.unix_micros(F.col(self.time_col).cast("timestamp"))
-        span = max(self.hi - self.lo, 1)
-        raw = F.floor((t - F.lit(self.lo)) * F.lit(self.parts) / F.lit(span))
-        return F.least(F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)), F.lit(self.parts - 1))
+        self.time_type = "timestamp_ntz" if isinstance(table.schema[time_col].dataType, T.TimestampNTZType) \
+            else "timestamp"
+        bounds = table.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+        lo, hi = bounds["lo"], bounds["hi"]
+        if lo is None:
+            self.edges = []
+        else:
+            step = (hi - lo) / parts
+            self.edges = [lo + step * k for k in range(parts)] + [hi]
+
+    def _range(self, k: int) -> Column:
+        """Rows of range ``k`` as a literal range on the time column, so the scan can skip row groups."""
+        t = F.col(self.time_col)
+        if not self.edges:
+            return t.isNull() if k == 0 else F.lit(False)
+        lo, hi = (F.lit(self.edges[i]).cast(self.time_type) for i in (k, k + 1))
+        inside = (t >= lo) & ((t <= hi) if k == self.parts - 1 else (t < hi))
+        return (inside | t.isNull()) if k == 0 else inside
 
     def land(self, parts: Iterable[int]) -> None:
         """Land the given ranges in the order given."""
         for k in parts:
-            rows = self.table.where(self._part() == k).sortWithinPartitions(self.time_col)
+            rows = self.table.where(self._range(k)).sortWithinPartitions(self.time_col)
             rows.write.mode("append").parquet(self.landing)
