@@ -52,3 +52,19 @@ def hashtag_spellings(occ: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("tag")).alias("spellings"),
                  F.count(F.lit(1)).cast("int").alias("n_spellings"),
                  F.sum("score").alias("occurrences")))
+
+
+def first_seen(posts: DataFrame) -> DataFrame:
+    """Per key: the first use (earliest post time, then smallest post id, then position) and all uses.
+
+    ``posts`` is the internal post form (``id, ts, lon, lat, hashtags``).
+    One aggregate per key; it is combined per task before the shuffle, so a
+    hot key costs no more than any other.
+    """
+    uses = posts.select("id", "ts", "lon", "lat", F.posexplode("hashtags").alias("pos", "h"))
+    order = F.struct("ts", "id", "pos")
+    first = F.struct(F.col("h.tag").alias("tag"), "id", "ts", "lon", "lat")
+    per_key = (uses.groupBy(F.col("h.key").alias("key"))
+               .agg(F.min_by(first, order).alias("f"), F.count(F.lit(1)).alias("occurrences")))
+    return per_key.select("key", "f.tag", F.col("f.id").cast("string").alias("id"), "f.ts", "f.lon", "f.lat",
+                          "occurrences")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrend.operators import counts, panes, topk
-from geotrend.operators.statuses import occurrences
+from geotrend.operators.statuses import in_box, occurrences, post_rows
 from geotrend.plans.common import table
 
 
@@ -113,3 +113,9 @@ def daily_result_batches(spark: SparkSession, folder: str, every: int = 10, size
     c = counts.daily_hashtag_counts(_occ(spark, folder))
     p = panes.accumulating_panes(c, every, flush=True)
     return panes.pack_batches(p, ["window_start"], ["pane_index", "key", "tag"], size)
+
+
+def hashtag_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and when each hashtag key was first used, with its spelling there and its total uses."""
+    posts = post_rows(table(spark, folder, "statuses"))
+    return counts.first_seen(posts.where(in_box(F.col("lon"), F.col("lat"))))

@@ -56,6 +56,12 @@ WHERE p.lon BETWEEN -180 AND 180 AND p.lat BETWEEN -90 AND 90;
 """
 
 MODELS = {
+    "hashtag_first_seen": """
+        SELECT v.key, arg_min(v.tag, (p.ts, p.id, v.idx)), CAST(arg_min(p.id, (p.ts, p.id, v.idx)) AS VARCHAR),
+               min(p.ts), arg_min(p.lon, (p.ts, p.id, v.idx)), arg_min(p.lat, (p.ts, p.id, v.idx)), count(*)
+        FROM valid v JOIN posts p USING (id)
+        WHERE p.lon BETWEEN -180 AND 180 AND p.lat BETWEEN -90 AND 90
+        GROUP BY v.key""",
     "explode_hashtags": "SELECT id, ts, pos, key, tag FROM occ",
     "hashtag_counts": "SELECT key, tag, count(*) AS score FROM occ GROUP BY ALL",
     "daily_hashtag_counts": """

@@ -23,6 +23,7 @@ JOBS = {
     "daily_hashtag_leaderboard": hashtags.daily_hashtag_leaderboard,
     "accumulating_panes": hashtags.accumulating_panes,
     "discarding_panes": hashtags.discarding_panes,
+    "hashtag_first_seen": hashtags.hashtag_first_seen,
 }
 
 

@@ -11,7 +11,7 @@ JOBS = [getattr(m, n) for m, names in [
             "filter_valid_hashtags clean_posts explode_hashtags point_features late_arrivals hashtag_spellings"),
     (hashtags, "hashtag_counts daily_hashtag_counts activity_counts trending_hashtags trend_lists top_n bottom_n "
                "top_n_per_key bottom_n_per_key daily_hashtag_leaderboard batch_scores accumulating_panes "
-               "discarding_panes daily_result_batches"),
+               "discarding_panes daily_result_batches hashtag_first_seen"),
     (topic, "read_posts filter_has_field assign_event_time dedupe_events result_envelopes"),
     (serving, "upsert_activity upsert_daily_totals upsert_daily_hashtags upsert_current_trends top_n_distinct"),
     (maps, "unwrap_push recent_locations cluster_points clusters_in_view viewport_clusters locations_shown"),
