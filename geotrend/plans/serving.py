@@ -17,18 +17,22 @@ def route_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5-minute activity table: per window document, the sum of new-occurrence snapshots."""
     return serving.upsert_activity(table(spark, folder, "result_messages"))
 
 
 def upsert_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day document: the sum of reported batch events, and the occurrences of the latest scores."""
     return serving.upsert_daily_totals(table(spark, folder, "result_messages"))
 
 
 def upsert_daily_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day document and key, the latest reported spelling and score (spellings overwrite each other)."""
     return serving.upsert_daily_hashtags(table(spark, folder, "result_messages"))
 
 
 def upsert_current_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """The single current-trends row: the list of the latest window, never replaced by an older one."""
     return serving.upsert_current_trends(table(spark, folder, "result_messages"))
 
 
