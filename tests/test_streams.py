@@ -87,7 +87,9 @@ def _check_bounds(got, low, high):
         assert v <= high.get(k, 0), (k, v, high.get(k))
 
 
-def test_analytics_stream_scores_lie_within_lateness_bounds(spark, sample):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_analytics_stream_scores_lie_within_lateness_bounds(spark, data_root, name):
+    sample = str(Path(data_root) / name)
     rows = jobs.hashtag_analytics_stream(spark, sample).collect()
     con = duck(sample)
     daily = {(r["window_start"].replace(tzinfo=None), r["key"], r["tag"]): r["score"]
