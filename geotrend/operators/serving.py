@@ -28,12 +28,26 @@ def _latest_first():
     return [F.col("publish_time").desc_nulls_last(), F.col("seq").desc_nulls_last()]
 
 
+def elements(daily: DataFrame) -> DataFrame:
+    """Collection elements of decoded DAILY_HASHTAGS messages with their day document and order."""
+    return _elements(_with_day_doc(daily))
+
+
 def _elements(daily: DataFrame) -> DataFrame:
     return (daily.select("doc_id", "publish_time", "seq", F.explode("output.collection").alias("e"))
             .select("doc_id", "publish_time", "seq", F.col("e.key").alias("key"),
                     F.col("e.tag").alias("tag"), F.col("e.score").alias("score")))
 
 
+def latest_elements(df: DataFrame, identity: list[str]) -> DataFrame:
+    """The latest element per identity (publish time, seq, higher score, smaller tag).
+
+    A maximum over a total order: merging a stored result with new or
+    repeated elements gives the same answer as folding everything at once.
+    """
+    return _latest(df, identity)
+
+
 def _latest(df: DataFrame, identity: list[str]) -> DataFrame:
     order = _latest_first() + [F.col("score").desc_nulls_last(), F.col("tag").asc_nulls_last()]
     w = Window.partitionBy(*identity).orderBy(*order)
