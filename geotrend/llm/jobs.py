@@ -67,6 +67,18 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_table(spark, folder, "documents"), default_vocabulary())
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: where licence names stand, and the labels of all notices found."""
+    found = licenses.scan(_table(spark, folder, "documents"))
+    names = F.filter("notices", lambda n: n["base"])
+    places = F.transform(names, lambda n: n["place"])
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    return found.select("doc_id", "n_words", F.size(names).cast("long").alias("n_base"),
+                        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+                        labels(names).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("notices", lambda n: n["agreement"])), F.lit(0.0)).alias("score"))
+
+
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its log10 probability by a model that learned from nine tenths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
