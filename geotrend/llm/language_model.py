@@ -36,9 +36,10 @@ SLOTS = 1 << 20
 #: Cells of the correcting table, over log-odds from -8 to 8.
 STEPS = 33
 RATE = 0.2
-#: Words handled at a time inside a task, and words that one training task takes.
+#: Words in one online step, words counted at a time, and words that one training task takes.
 BATCH = 5000
-WORDS_PER_TASK = 1_000_000
+COUNTED = 60_000
+WORDS_PER_TASK = 250_000
 PRIME, MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 SLOT_SHIFT = np.uint64(64 - SLOTS.bit_length() + 1)
 
@@ -125,6 +126,18 @@ def _batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, BATCH)
 
 
+def _gathered(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The words of all batches, about ``COUNTED`` at a time."""
+    held: list[pa.Array] = []
+    for batch in rows:
+        held.append(batch.column("word"))
+        if sum(map(len, held)) >= COUNTED:
+            yield pa.concat_arrays(held)
+            held = []
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def context_counts(words: DataFrame) -> np.ndarray:
     """Per predictor and slot: how many bits the distinct words have there, and how many are 1.
 
@@ -132,9 +145,8 @@ def context_counts(words: DataFrame) -> np.ndarray:
     """
     def count(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(ORDERS), 2, SLOTS), np.float32)
-        for batch in _batches(rows):
-            spelling = Spelling(batch.column("word"))
-            for _, bit, slots in spelling.bits():
+        for gathered in _gathered(rows):
+            for _, bit, slots in Spelling(gathered).bits():
                 for k, slot in enumerate(slots):
                     total[k, 0] += np.bincount(slot, minlength=SLOTS)
                     total[k, 1] += np.bincount(slot, bit, SLOTS)
