@@ -48,7 +48,7 @@ def relaxed_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) ->
     demand = demand + np.random.default_rng(0).uniform(0, 0.01, m)
     cost, level = np.ones(m), inverse @ demand
     best, since = np.inf, 0
-    while since < 2 * m:
+    while since < 10 * m:
         prices = cost @ inverse
         low = int(prices.argmin())
         if prices[low] < -TOLERANCE:  # cheaper to cut one piece of this length too many

@@ -10,6 +10,8 @@ import html
 import re
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: Where a page was cut off inside a tag.
+CUT = re.compile(r"<[a-zA-Z/!?]")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is not text of the page.
 RAW = {"script", "style", "template", "noscript", "title", "textarea", "svg", "select", "iframe", "object"}
@@ -36,7 +38,7 @@ def blocks(page: str) -> list[tuple[str, list[str]]]:
 
     while at < len(page):
         tag = TAG.search(page, at)
-        text = page[at:tag.start() if tag else len(page)]
+        text = page[at:tag.start()] if tag else CUT.split(page[at:], maxsplit=1)[0]
         if text:
             parts.append(text)
             total += len(text)

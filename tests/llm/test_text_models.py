@@ -23,7 +23,7 @@ def sentence(chance, extra=()):
 def test_toxicity_generalises_to_misspellings():
     chance = random.Random(1)
     # Made-up insults for the test.
-    texts = [(sentence(chance, ["blorgface", "snarkwit"][i % 2:][:1] if i % 4 == 0 else ()), i % 4 == 0) for i in range(800)]
+    texts = [(sentence(chance, [["blorgface", "snarkwit"][i // 4 % 2]] if i % 4 == 0 else ()), i % 4 == 0) for i in range(800)]
     model = toxicity.train(pa.array([t for t, _ in texts]), np.array([float(y) for _, y in texts]))
     held = [(sentence(chance, ["snarkwits"] if i % 2 else ()), i % 2) for i in range(100)]
     score = model.score(pa.array([t for t, _ in held]))
