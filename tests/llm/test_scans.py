@@ -69,19 +69,22 @@ def test_tiles_do_not_overlap():
     assert decontamination.tiles(shared, 3) == [(0, 0, 12), (27, 12, 5)]
 
 
-def test_plan_covers_every_item():
-    chance = np.random.default_rng(8)
-    lengths, demand = np.arange(1, 65), chance.integers(1, 500, 64)
-    bins = cutting_stock.plan(lengths, demand, 64)
-    got = {}
-    for n, items in bins:
+def test_plan_of_full_bins_wastes_almost_nothing():
+    chance, demand = random.Random(8), {}
+    for _ in range(2000):  # bins that are exactly full, so 2000 is the fewest possible
+        room = 64
+        while room:
+            size = chance.randint(1, room)
+            demand[size] = demand.get(size, 0) + 1
+            room -= size
+    lengths = sorted(demand)
+    got, used = {}, 0
+    for n, items in cutting_stock.plan(np.array(lengths), np.array([demand[s] for s in lengths]), 64):
         assert sum(size * k for size, k in items.items()) <= 64
+        used += n
         for size, k in items.items():
             got[size] = got.get(size, 0) + n * k
-    assert got == dict(zip(lengths.tolist(), demand.tolist()))
-    # Items longer than half a bin never share one.
-    fewest = max((lengths * demand).sum() / 64, demand[lengths > 32].sum())
-    assert sum(n for n, _ in bins) <= 1.01 * fewest + 2
+    assert got == demand and 2000 <= used <= 2030
 
 
 def test_packing_places_every_token_once(spark):
