@@ -16,8 +16,10 @@ def utf8_text(data: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object (not an array or scalar)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when ``text`` is one JSON object: no array or scalar, no single quotes, nothing after it."""
+    # Within brackets, text after the object breaks the list or adds an element to it.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(alone) == 1), F.lit(False))
 
 
 def has_top_level_field(text: Column, field: str) -> Column:

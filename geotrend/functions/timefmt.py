@@ -14,6 +14,10 @@ _FEED_REST = "MMM dd HH:mm:ss Z yyyy"
 LABEL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+#: Epoch seconds of the first and the last moment that have a four-digit year.
+YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
+
+
 def parse_feed_time(text: Column) -> Column:
     """Post time of a feed text ``EEE MMM dd HH:mm:ss +0000 yyyy``; null if unreadable."""
     shaped = (F.substring(text, 1, 4).isin([d + " " for d in FEED_DAYS])
@@ -27,8 +31,8 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def seconds_to_timestamp(seconds: Column) -> Column:
-    """A UTC timestamp from epoch seconds, truncated to whole seconds."""
-    return F.timestamp_seconds(F.floor(seconds))
+    """A UTC timestamp from epoch seconds, truncated to whole seconds; null outside the years 1 to 9999."""
+    return F.when(seconds.between(*YEARS_1_TO_9999), F.timestamp_seconds(F.floor(seconds)))
 
 
 def utc(ts_ntz: Column) -> Column:

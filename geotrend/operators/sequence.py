@@ -7,9 +7,7 @@ counted per group, a prefix sum over those few counts gives each slice its
 offset, and a row's number is its offset plus its place in the slice.
 
 The tagged rows are written once to the shared folder, so the counts and
-the rows come from the same slices.  The counts table has at most
-(tasks + groups) rows, so broadcasting it is
-safe whatever the data size.  The order columns together with the group
+the rows come from the same slices.  The order columns together with the group
 columns must be unique, which also makes the numbering deterministic when
 a task is recomputed.
 """
@@ -44,6 +42,6 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     before = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("_task", *groups, "_first",
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    numbered = ranged.join(F.broadcast(offsets), ["_task", *groups])
+    numbered = ranged.join(offsets, ["_task", *groups])
     return (numbered.withColumn(name, F.col("_offset") + F.col("_seq") - F.col("_first"))
             .drop("_task", "_seq", "_first", "_offset"))

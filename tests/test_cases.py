@@ -224,3 +224,15 @@ def test_mercator_poles_do_not_fail(spark):
     from geotrend.functions.mercator import to_y
     got = [r[0] for r in df.select(to_y(F.col("lat"))).collect()]
     assert got[0] == 0.0 and got[1] == 1.0 and math.isclose(got[2], 0.5)
+
+
+def test_json_must_be_one_object(spark):
+    from geotrend.functions.payload import is_json_object
+    from geotrend.functions.timefmt import seconds_to_timestamp
+
+    # Deliberately malformed payloads, made up for the test.
+    texts = ['{"id":"1"}', ' {"a": [1, {"b": 2}]} ', '{"id":"1"} junk', '{"id":"1"},{}', "{'id':'1'}", "[1]", "5", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", is_json_object(F.col("text")).alias("ok"))
+    assert [r.ok for r in rows.orderBy("i").collect()] == [True, True] + [False] * 7
+    late = spark.createDataFrame([(1.7e9,), (1.7e15,), (None,)], "s double").select(seconds_to_timestamp(F.col("s")).isNull().alias("none"))
+    assert [r.none for r in late.collect()] == [False, True, True]
