@@ -11,7 +11,7 @@ unknown words included, has a probability, and its total bits per byte follow fr
 
 Contexts stay inside a word, so a word costs the same wherever it stands.  That lets the corpus
 be counted once as (word, count), each distinct word be spelled once, and its cost be joined back
-to the documents.  Texts travel in chunks of about 8 MB: a chunk keeps its documents as word
+to the documents.  Texts travel in chunks of about 4 MB: a chunk keeps its documents as word
 numbers and gets back one row per distinct word, so a frequent word is never a hot row.
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geotrend.session import new_run_dir
 
 #: Bytes of text handled at a time inside a task, which bounds a Python worker's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrend.llm.tables import column_type, encode_words, free_name, sums, text_of, text_slices
+from geotrend.llm.tables import SLICE_BYTES, encode_words, free_name, sums, text_of, text_slices
 
 #: Labelled rows the model is trained on at most.
 SAMPLE = 6000
@@ -179,7 +179,7 @@ def scored(docs: DataFrame, model: Model, text: str = "text", name: str = "toxic
     schema = docs.withColumn(name, F.lit(0.0)).schema
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, spare):
+        for part in text_slices(batches, spare, SLICE_BYTES // 4):  # n-grams take many times a word's size
             score = pa.array(model.score(part.column(spare)), pa.float64())
             yield pa.RecordBatch.from_arrays([*(part.column(i) for i in range(len(columns))), score], names=[*columns, name])
 
