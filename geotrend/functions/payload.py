@@ -22,9 +22,33 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(alone) == 1), F.lit(False))
 
 
-def has_top_level_field(text: Column, field: str) -> Column:
-    """True when the JSON object ``text`` has ``field`` as a top-level key, even with a null value."""
-    return F.coalesce(F.array_contains(F.json_object_keys(text), F.lit(field)), F.lit(False))
+def _typed(value: Column, kinds: str, target: str) -> Column:
+    """``value`` (a variant) as ``target`` if its JSON type matches ``kinds``, else null."""
+    return F.when(F.schema_of_variant(value).rlike(kinds), F.try_variant_get(value, "$", target))
+
+
+def _text(value: Column) -> Column:
+    return _typed(value, "^STRING$", "string")
+
+
+def post_fields(text: Column) -> Column:
+    """The post in a JSON object: a struct of id, timestamp, hashtags and coordinates.
+
+    A field that is missing or of the wrong type is null.  Lists are read element by element,
+    so one malformed hashtag or coordinate is null and its neighbours stay.
+    """
+    def read(post: Column) -> Column:
+        tag = lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.struct(
+            _text(F.try_variant_get(e, "$.tag", "variant")).alias("tag"),
+            _text(F.try_variant_get(e, "$.key", "variant")).alias("key")))
+        return F.struct(
+            _text(post["id"]).alias("id"), post["timestamp"].alias("timestamp"),
+            F.transform(post["hashtags"], tag).alias("hashtags"),
+            F.transform(post["coordinates"], lambda e: _typed(e, "^(BIGINT|DECIMAL|DOUBLE|FLOAT)", "double")).alias("coordinates"))
+
+    raw = F.from_json(text, "id variant, timestamp double, hashtags array<variant>, coordinates array<variant>")
+    # Held in a one-element list, so that the text is parsed once for all fields.
+    return F.transform(F.array(raw), read)[0]
 
 
 def base64_bytes(text: Column) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrend.functions.fence import once
-from geotrend.functions.payload import base64_bytes, event_id, is_json_object, utf8_text
+from geotrend.functions.payload import base64_bytes, event_id, is_json_object, post_fields, utf8_text
 from geotrend.functions.timefmt import epoch_seconds, label, seconds_to_timestamp, utc
-from geotrend.schemas import ENVELOPE, POST
+from geotrend.schemas import ENVELOPE
 
 CATEGORIES = ["GLOBAL_EVENTS", "DAILY_HASHTAGS", "TRENDING_HASHTAGS"]
 _BASE64_SHAPE = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
@@ -24,7 +24,7 @@ def read_posts(messages: DataFrame) -> DataFrame:
 
     ``bad_utf8`` when the payload is not UTF-8, ``bad_json`` when it is not a
     JSON object; accepted rows carry the post's fields (null where missing
-    or mistyped) and the ``event_id`` attribute.
+    or mistyped, element by element in lists) and the ``event_id`` attribute.
     """
     text = utf8_text(F.col("data"))
     staged = messages.select("message_id", utc(F.col("publish_time")).alias("publish_time"),
@@ -33,7 +33,7 @@ def read_posts(messages: DataFrame) -> DataFrame:
               .when(~is_json_object(F.col("_text")), F.lit("bad_json")))
     staged = staged.withColumn("reject_reason", reason)
     # Parsed once into one struct column; the fields are read from it.
-    staged = staged.withColumn("_post", once(F.when(F.col("reject_reason").isNull(), F.from_json(F.col("_text"), POST))))
+    staged = staged.withColumn("_post", once(F.when(F.col("reject_reason").isNull(), post_fields(F.col("_text")))))
     fields = [F.col("_post")[f].alias(f) for f in ("id", "timestamp", "hashtags", "coordinates")]
     return staged.select("message_id", "publish_time", "event_id", *fields, "reject_reason")
 
@@ -97,10 +97,15 @@ def has_field(messages: DataFrame, field: str = "venue") -> DataFrame:
     return kept.select("message_id", value.isNull().alias(f"{field}_is_null"))
 
 
+def with_payload(posts: DataFrame) -> DataFrame:
+    """Cleaned posts with ``data``, their UTF-8 JSON."""
+    payload = F.to_json(F.struct("id", "timestamp", "hashtags", "coordinates"))
+    return posts.withColumn("data", F.encode(payload, "UTF-8"))
+
+
 def publish_posts(posts: DataFrame) -> DataFrame:
     """Input-topic messages of cleaned posts: UTF-8 JSON ``data`` and ``event_id``."""
-    payload = F.to_json(F.struct("id", "timestamp", "hashtags", "coordinates"))
-    return posts.select(F.col("id").alias("event_id"), F.encode(payload, "UTF-8").alias("data"))
+    return with_payload(posts).select(F.col("id").alias("event_id"), "data")
 
 
 def unwrap_push(requests: DataFrame) -> DataFrame:
@@ -125,7 +130,7 @@ def unwrap_push(requests: DataFrame) -> DataFrame:
               .when(~is_json_object(F.col("_text")), F.lit("bad_json")))
     staged = staged.withColumn("reject_reason", reason)
     # Parsed once into one struct column; the fields are read from it.
-    staged = staged.withColumn("_post", once(F.when(F.col("reject_reason").isNull(), F.from_json(F.col("_text"), POST))))
+    staged = staged.withColumn("_post", once(F.when(F.col("reject_reason").isNull(), post_fields(F.col("_text")))))
     return staged.select(
         "request_id", "received_at",
         F.col("_msg")["messageId"].alias("message_id"),
@@ -137,11 +142,11 @@ def push_points(requests: DataFrame) -> DataFrame:
     """Map intake: located points of push bodies, ``no_coordinates`` for the unlocated.
 
     ``ts`` is the post time in whole seconds when present, else the arrival
-    time; ``lon`` and ``lat`` are taken unchanged, longitude first.
+    time; ``lon`` and ``lat`` are the first two coordinates, unchanged; further ones, such as an altitude, are ignored.
     """
     posts = unwrap_push(requests)
     coords = F.col("coordinates")
-    located = F.coalesce((F.size(coords) == 2) & coords[0].isNotNull() & coords[1].isNotNull(), F.lit(False))
+    located = F.coalesce(F.get(coords, F.lit(0)).isNotNull() & F.get(coords, F.lit(1)).isNotNull(), F.lit(False))
     reason = F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason")).when(~located, F.lit("no_coordinates"))
     staged = posts.withColumn("reject_reason", reason)
     good = F.col("reject_reason").isNull()
@@ -167,8 +172,10 @@ def decode_envelopes(results: DataFrame) -> DataFrame:
                             once(text).alias("_text"))
     env = F.when(is_json_object(F.col("_text")), F.from_json(F.col("_text"), ENVELOPE))
     staged = staged.withColumn("_env", once(env))
+    # An output of another type than an object is still an output; it has no fields to read.
+    has_output = F.get_json_object(F.col("_text"), "$.output").isNotNull()
     cat = F.col("_env.category")
-    well_formed = F.col("_env").isNotNull() & cat.isNotNull() & F.col("_env.output").isNotNull()
+    well_formed = F.col("_env").isNotNull() & cat.isNotNull() & has_output
     reason = (F.when(~F.coalesce(well_formed, F.lit(False)), F.lit("bad_format"))
               .when(~cat.isin(CATEGORIES), F.lit("unknown_category")))
     staged = staged.withColumn("reject_reason", reason)
@@ -220,5 +227,5 @@ def envelope_json(envelopes: DataFrame) -> DataFrame:
     output = F.struct(
         F.col("timestamp").alias("timestamp"),
         F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("window"),
-        "snapshot", "events", "collection")
+        "batch", "snapshot", "events", "collection")
     return envelopes.select("*", F.to_json(F.struct("category", output.alias("output"))).alias("value"))

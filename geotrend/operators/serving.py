@@ -20,8 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotrend.operators.messages import doc_id, routed
-
+from geotrend.operators.messages import doc_id
 
 
 def _latest_first():
@@ -30,11 +29,7 @@ def _latest_first():
 
 def elements(daily: DataFrame) -> DataFrame:
     """Collection elements of decoded DAILY_HASHTAGS messages with their day document and order."""
-    return _elements(_with_day_doc(daily))
-
-
-def _elements(daily: DataFrame) -> DataFrame:
-    return (daily.select("doc_id", "publish_time", "seq", F.explode("output.collection").alias("e"))
+    return (_with_day_doc(daily).select("doc_id", "publish_time", "seq", F.explode("output.collection").alias("e"))
             .select("doc_id", "publish_time", "seq", F.col("e.key").alias("key"),
                     F.col("e.tag").alias("tag"), F.col("e.score").alias("score")))
 
@@ -45,10 +40,6 @@ def latest_elements(df: DataFrame, identity: list[str]) -> DataFrame:
     A maximum over a total order: merging a stored result with new or
     repeated elements gives the same answer as folding everything at once.
     """
-    return _latest(df, identity)
-
-
-def _latest(df: DataFrame, identity: list[str]) -> DataFrame:
     order = _latest_first() + [F.col("score").desc_nulls_last(), F.col("tag").asc_nulls_last()]
     w = Window.partitionBy(*identity).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
@@ -68,26 +59,17 @@ def _with_day_doc(daily: DataFrame) -> DataFrame:
     return daily.withColumn("doc_id", doc_id("day_", F.col("output.window.end")))
 
 
-def daily_totals_table(daily: DataFrame) -> DataFrame:
-    """Fold decoded DAILY_HASHTAGS messages into per-day totals."""
-    daily = _with_day_doc(daily)
-    totals = (daily.groupBy("doc_id")
+def daily_totals_table(daily: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per-day totals of decoded DAILY_HASHTAGS messages and of the latest element per (key, tag)."""
+    totals = (_with_day_doc(daily).groupBy("doc_id")
               .agg(F.max("output.window.end").alias("window_end"),
                    F.sum(F.coalesce(F.col("output.events"), F.lit(0))).alias("processed_events")))
-    scores = _elements(daily).where(F.col("key").isNotNull() & F.col("score").isNotNull())
-    latest = (_latest(scores, ["doc_id", "key", "tag"])
-              .groupBy("doc_id").agg(F.sum("score").alias("occurrences")))
-    return (totals.join(latest, "doc_id", "left")
+    scores = latest.groupBy(F.col("doc_id").alias("scored")).agg(F.sum("score").alias("occurrences"))
+    return (totals.join(scores, F.col("doc_id").eqNullSafe(F.col("scored")), "left")
             .select("doc_id", "window_end", "processed_events",
                     F.coalesce(F.col("occurrences"), F.lit(0)).cast("long").alias("occurrences")))
 
 
-def daily_hashtags_table(daily: DataFrame) -> DataFrame:
-    """Per day document and key, the latest element of decoded DAILY_HASHTAGS messages."""
-    elements = _elements(_with_day_doc(daily)).where(F.col("key").isNotNull())
-    return _latest(elements, ["doc_id", "key"]).select("doc_id", "key", "tag", "score")
-
-
 def trend_winner(trends: DataFrame) -> DataFrame:
     """The decoded TRENDING_HASHTAGS message with the latest window end, then publish time, then seq."""
     return trends.orderBy(F.col("output.window.end").desc_nulls_last(), *_latest_first()).limit(1)
@@ -99,26 +81,6 @@ def current_trends_row(winner: DataFrame) -> DataFrame:
                          F.col("output.collection").alias("hashtags"))
 
 
-def upsert_activity(results: DataFrame) -> DataFrame:
-    """``doc_id, window_start, window_end, events`` of the 5-minute activity table."""
-    return activity_table(routed(results, "GLOBAL_EVENTS"))
-
-
-def upsert_daily_totals(results: DataFrame) -> DataFrame:
-    """``doc_id, window_end, processed_events, occurrences`` per day."""
-    return daily_totals_table(routed(results, "DAILY_HASHTAGS"))
-
-
-def upsert_daily_hashtags(results: DataFrame) -> DataFrame:
-    """``doc_id, key, tag, score``: the latest element per day document and key."""
-    return daily_hashtags_table(routed(results, "DAILY_HASHTAGS"))
-
-
-def upsert_current_trends(results: DataFrame) -> DataFrame:
-    """The single current-trends row: the list of the latest window."""
-    return current_trends_row(trend_winner(routed(results, "TRENDING_HASHTAGS")))
-
-
 def serving_rows(activity: DataFrame, totals: DataFrame, hashtags: DataFrame, trends: DataFrame) -> DataFrame:
     """The four tables as one keyed frame ``collection, doc_id, rank, key, tag, value``."""
     null_int, null_str = F.lit(None).cast("int"), F.lit(None).cast("string")

@@ -109,10 +109,8 @@ def listener_publish(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "listener_publish")
     write_parquet(_status_rejects(s), f"{out}/rejects")
     posts = st.clean_posts(s, box=st.WORLD)
-    msgs = (messages.publish_posts(posts)
-            .join(posts, F.col("event_id") == F.col("id"))
-            .select("id", "timestamp", "hashtags", "coordinates", "event_id", "data",
-                    F.create_map(F.lit("event_id"), F.col("event_id")).alias("attributes")))
+    msgs = (messages.with_payload(posts).withColumn("event_id", F.col("id"))
+            .withColumn("attributes", F.create_map(F.lit("event_id"), F.col("id"))))
     written = write_parquet(msgs, f"{out}/messages")
     return written.select("id", "timestamp", "hashtags", "coordinates", "event_id", "data")
 

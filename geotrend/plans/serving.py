@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrend.operators import messages, serving, topk
+from geotrend.operators import messages, store, topk
 from geotrend.plans.common import run_dir, table, write_parquet
 
 
@@ -16,46 +16,36 @@ def route_results(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("message_id", "seq", "route", "reject_reason", "window_end")
 
 
+def _stored(spark: SparkSession, folder: str, name: str, categories: list[str] = messages.CATEGORIES) -> str:
+    """Merge the output topic into new serving tables; return their folder."""
+    out = run_dir(spark, name)
+    store.merge(table(spark, folder, "result_messages"), out, categories=categories)
+    return out
+
+
 def upsert_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The 5-minute activity table: per window document, the sum of new-occurrence snapshots."""
-    return serving.upsert_activity(table(spark, folder, "result_messages"))
+    return store.activity(spark, _stored(spark, folder, "upsert_activity", ["GLOBAL_EVENTS"]))
 
 
 def upsert_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per day document: the sum of reported batch events, and the occurrences of the latest scores."""
-    return serving.upsert_daily_totals(table(spark, folder, "result_messages"))
+    return store.daily_totals(spark, _stored(spark, folder, "upsert_daily_totals", ["DAILY_HASHTAGS"]))
 
 
 def upsert_daily_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """Per day document and key, the latest reported spelling and score (spellings overwrite each other)."""
-    return serving.upsert_daily_hashtags(table(spark, folder, "result_messages"))
+    return store.daily_hashtags(spark, _stored(spark, folder, "upsert_daily_hashtags", ["DAILY_HASHTAGS"]))
 
 
 def upsert_current_trends(spark: SparkSession, folder: str) -> DataFrame:
     """The single current-trends row: the list of the latest window, never replaced by an older one."""
-    return serving.upsert_current_trends(table(spark, folder, "result_messages"))
-
-
-def write_serving_tables(results: DataFrame, out: str) -> DataFrame:
-    """Quarantine bad messages and write the four serving tables under ``out``.
-
-    Returns the tables as one keyed frame.  The tables are functions of the
-    deduplicated log, so writing them again from a replayed log gives the
-    same rows.
-    """
-    routes = messages.route_results(results)
-    write_parquet(routes.where(F.col("route") == "reject"), f"{out}/quarantine")
-    activity = write_parquet(serving.upsert_activity(results), f"{out}/events")
-    totals = write_parquet(serving.upsert_daily_totals(results), f"{out}/daily")
-    hashtags = write_parquet(serving.upsert_daily_hashtags(results), f"{out}/daily_hashtags")
-    trends = write_parquet(serving.upsert_current_trends(results), f"{out}/trends")
-    return serving.serving_rows(activity, totals, hashtags, trends)
+    return store.current_trends(spark, _stored(spark, folder, "upsert_current_trends", ["TRENDING_HASHTAGS"]))
 
 
 def serving_store_update(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the whole output topic into the four serving tables."""
-    results = table(spark, folder, "result_messages")
-    return write_serving_tables(results, run_dir(spark, "serving_store"))
+    return store.all_tables(spark, _stored(spark, folder, "serving_store"))
 
 
 def top_n_distinct(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

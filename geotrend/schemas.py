@@ -108,14 +108,6 @@ ENVELOPE = T.StructType([
     T.StructField("output", RESULT_OUTPUT),
 ])
 
-# What the map server reads from a push body: the message and its data.
-PUSH_BODY = T.StructType([
-    T.StructField("message", T.StructType([
-        T.StructField("data", T.StringType()),
-        T.StructField("messageId", T.StringType()),
-    ])),
-])
-
 POINT_FEATURE = T.StructType([
     T.StructField("type", T.StringType()),
     T.StructField("geometry", T.StructType([

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrend.operators.store import all_tables
 from geotrend.session import new_run_dir, use_utc
 from geotrend.sources.tables import read_table
 from geotrend.streaming import analytics, ingest, maps, store
@@ -65,7 +66,7 @@ def serving_store_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The store job on a stream: the four serving tables after the whole output topic."""
     out = backfill(spark, folder, "result_messages", "publish_time", "serving_store_stream",
                    store.results_to_tables)
-    return store.serving_tables(spark, out)
+    return all_tables(spark, out)
 
 
 def refresh_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,134 +1,19 @@
 """Stream job keeping the four serving tables current from the output topic.
 
-Each micro-batch quarantines bad messages and appends its valid messages
-to a log partitioned by category and day.  Sums that must count each
-message once (activity snapshots, reported daily events) are rebuilt for
-the touched days from the log's small columns; the per-key and per-tag
-latest elements are merged incrementally (stored latest plus the batch),
-which is safe to repeat because "latest" is a maximum.  A redelivered
-message therefore counts once, and re-running a batch rewrites the same
-partitions with the same rows.  The current-trends document is the better of the stored winner
-and the batch's trending messages, so an older window arriving late never
-replaces it.
+Each micro-batch is one version of the tables (see :mod:`geotrend.operators.store`), so a batch
+that is repeated after a crash or a restart changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import SparkSession
 
-from geotrend.operators import messages, serving
-from geotrend.schemas import RESULT_OUTPUT
+from geotrend.operators.store import merge
 from geotrend.sources.tables import read_table_stream
-from geotrend.streaming.sinks import create_empty, overwrite_partitions, run_available
-
-WINNERS = T.StructType([
-    T.StructField("message_id", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("publish_time", T.TimestampType()),
-    T.StructField("output", RESULT_OUTPUT),
-    T.StructField("batch_id", T.LongType()),
-])
-
-LATEST = T.StructType([
-    T.StructField("doc_id", T.StringType()),
-    T.StructField("publish_time", T.TimestampType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("score", T.LongType()),
-    T.StructField("day", T.StringType()),
-])
-
-
-def _day_of_end(end: Column) -> Column:
-    return F.regexp_replace(F.substring(end, 1, 10), "[^0-9]", "")
-
-
-def _day_of_doc(doc: Column) -> Column:
-    return F.regexp_extract(doc, r"_(\d{8})", 1)
-
-
-def fold_results(batch: DataFrame, batch_id: int, out: str) -> None:
-    spark = batch.sparkSession
-    decoded = messages.decode_envelopes(batch).persist()
-    try:
-        bad = decoded.where(F.col("route") == "reject").select("message_id", "seq", "reject_reason")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
-        valid = (decoded.where(F.col("route") != "reject")
-                 .select("message_id", "seq", "publish_time", "route", "output")
-                 .withColumn("day", _day_of_end(F.col("output.window.end")))
-                 .withColumn("batch_id", F.lit(batch_id)))
-        overwrite_partitions(valid, f"{out}/log", ["route", "day", "batch_id"])
-        # (category, day) pairs of one micro-batch: three categories times a few days at most.
-        touched = {(r["route"], r["day"]) for r in valid.select("route", "day").distinct().collect()}
-        log = spark.read.parquet(f"{out}/log")
-        events_days = sorted(d for r, d in touched if r == "GLOBAL_EVENTS")
-        daily_days = sorted(d for r, d in touched if r == "DAILY_HASHTAGS")
-        if events_days:
-            # Sums count each message once: rebuilt from the log's small columns (collections are not read).
-            part = (log.where((F.col("route") == "GLOBAL_EVENTS") & F.col("day").isin(events_days))
-                    .dropDuplicates(["message_id"]))
-            _write_days(serving.activity_table(part), f"{out}/events")
-        if daily_days:
-            part = (log.where((F.col("route") == "DAILY_HASHTAGS") & F.col("day").isin(daily_days))
-                    .dropDuplicates(["message_id"]))
-            fresh = serving.elements(valid.where(F.col("route") == "DAILY_HASHTAGS"))
-            # Latest elements merge incrementally: stored latest plus this batch's elements.
-            per_tag = _merge_latest(spark, fresh.where(F.col("key").isNotNull() & F.col("score").isNotNull()),
-                                    f"{out}/latest_by_tag", daily_days, ["doc_id", "key", "tag"])
-            per_key = _merge_latest(spark, fresh.where(F.col("key").isNotNull()),
-                                    f"{out}/latest_by_key", daily_days, ["doc_id", "key"])
-            totals = (serving.daily_totals_table(part.withColumn("output", F.struct(
-                F.col("output.window").alias("window"), F.col("output.events").alias("events"),
-                F.lit(None).cast("array<struct<key:string,tag:string,score:bigint>>").alias("collection"))))
-                .drop("occurrences"))
-            occurrences = per_tag.groupBy("doc_id").agg(F.sum("score").alias("occurrences"))
-            totals = (totals.join(occurrences, "doc_id", "left")
-                      .withColumn("occurrences", F.coalesce(F.col("occurrences"), F.lit(0)).cast("long")))
-            _write_days(totals, f"{out}/daily")
-            _write_days(per_key.select("doc_id", "key", "tag", "score"), f"{out}/daily_hashtags")
-        if any(r == "TRENDING_HASHTAGS" for r, _ in touched):
-            fresh = valid.where(F.col("route") == "TRENDING_HASHTAGS").select("message_id", "seq", "publish_time", "output")
-            stored = (spark.read.schema(WINNERS).parquet(f"{out}/trends")
-                      .where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1)
-                      .drop("batch_id"))
-            winner = serving.trend_winner(fresh.unionByName(stored)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            overwrite_partitions(winner, f"{out}/trends", ["batch_id"])
-    finally:
-        decoded.unpersist()
-
-
-def _write_days(rows: DataFrame, path: str) -> None:
-    overwrite_partitions(rows.withColumn("day", _day_of_doc(F.col("doc_id"))), path, ["day"])
-
-
-def _merge_latest(spark: SparkSession, fresh: DataFrame, path: str, days: list[str],
-                  identity: list[str]) -> DataFrame:
-    """Merge new elements into the stored latest element per identity for the touched days."""
-    stored = spark.read.schema(LATEST).parquet(path).where(F.col("day").isin(days)).drop("day")
-    merged = serving.latest_elements(fresh.select(*[f.name for f in LATEST.fields if f.name != "day"])
-                                     .unionByName(stored), identity)
-    rows = merged.withColumn("day", _day_of_doc(F.col("doc_id")))
-    overwrite_partitions(rows, path, ["day"])
-    return spark.read.schema(LATEST).parquet(path).where(F.col("day").isin(days)).drop("day")
+from geotrend.streaming.sinks import run_available
 
 
 def results_to_tables(spark: SparkSession, landing: str, out: str) -> None:
     """Run the store stream over what has landed, resuming from its checkpoint."""
-    create_empty(spark, f"{out}/trends", WINNERS, ["batch_id"])
-    create_empty(spark, f"{out}/latest_by_tag", LATEST, ["day"])
-    create_empty(spark, f"{out}/latest_by_key", LATEST, ["day"])
     stream = read_table_stream(spark, landing, "result_messages")
-    writer = stream.writeStream.foreachBatch(lambda df, bid: fold_results(df, bid, out))
-    run_available(writer, f"{out}/_checkpoint")
-
-
-def serving_tables(spark: SparkSession, out: str) -> DataFrame:
-    """The four tables as one keyed frame."""
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{out}/{name}").drop("day")
-    winner = spark.read.schema(WINNERS).parquet(f"{out}/trends").orderBy(F.col("batch_id").desc()).limit(1)
-    return serving.serving_rows(read("events"), read("daily"), read("daily_hashtags"),
-                                serving.current_trends_row(winner))
+    run_available(stream.writeStream.foreachBatch(lambda df, batch_id: merge(df, out, batch_id)), f"{out}/_checkpoint")

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from geotrend.functions.keys import hashtag_key, hashtag_keys
-from geotrend.operators import counts, geo, messages, panes, serving, statuses, topk
+from geotrend.operators import counts, geo, messages, panes, statuses, store, topk
 from geotrend.schemas import RESULT_MESSAGE, STATUS
 
 
@@ -124,7 +124,7 @@ def test_routes_and_rejects(spark):
                    "4": ("reject", "bad_format"), "5": ("reject", "unknown_category")}
 
 
-def test_serving_folds_are_idempotent_and_latest_wins(spark):
+def test_serving_folds_are_idempotent_and_latest_wins(spark, tmp_path):
     w = '"window": {"start": "2019-07-03 10:15:00", "end": "2019-07-03 10:20:00"}'
     day = '"window": {"start": "2019-07-03 00:00:00", "end": "2019-07-04 00:00:00"}'
     rows = [("a", 1, '{"category": "GLOBAL_EVENTS", "output": {"snapshot": 20, %s}}' % w),
@@ -135,20 +135,23 @@ def test_serving_folds_are_idempotent_and_latest_wins(spark):
             ("f", 6, '{"category": "DAILY_HASHTAGS", "output": {"events": 10, %s, "collection": [{"key": "spark", "tag": "spark", "score": 10}]}}' % day)]
     df = _result(spark, rows)
     replay = df.unionByName(df)
-    for log in (df, replay):
-        [act] = serving.upsert_activity(log).collect()
+    for name, log in (("once", df), ("twice", replay)):
+        out = str(tmp_path / name)
+        store.merge(log, out)
+        [act] = store.activity(spark, out).collect()
         assert (act["doc_id"], act["events"]) == ("snap_20190703102000", 45)
-        [tot] = serving.upsert_daily_totals(log).collect()
+        [tot] = store.daily_totals(spark, out).collect()
         assert (tot["doc_id"], tot["processed_events"], tot["occurrences"]) == ("day_20190704000000", 40, 30)
-        [tag] = serving.upsert_daily_hashtags(log).collect()
+        [tag] = store.daily_hashtags(spark, out).collect()
         assert (tag["tag"], tag["score"]) == ("spark", 10)
 
 
-def test_older_trends_never_replace_newer(spark):
+def test_older_trends_never_replace_newer(spark, tmp_path):
     t = '{"category": "TRENDING_HASHTAGS", "output": {"window": {"start": "%s", "end": "%s"}, "collection": [{"key": "%s", "tag": "%s", "score": 1}]}}'
     df = _result(spark, [("n", 1, t % ("2019-07-03 10:30:00", "2019-07-03 11:00:00", "new", "new")),
                          ("o", 2, t % ("2019-07-03 10:00:00", "2019-07-03 10:30:00", "old", "old"))])
-    [r] = serving.upsert_current_trends(df).collect()
+    store.merge(df, str(tmp_path))
+    [r] = store.current_trends(spark, str(tmp_path)).collect()
     assert r["window_end"] == "2019-07-03 11:00:00" and r["hashtags"][0]["key"] == "new"
 
 
