@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from geotrend.operators.sequence import number_within_groups
 
+#: Panes that one row is spread into at a time.
+_BLOCK = 4096
+
 
 def pane_count(total: Column, every: int, flush: bool) -> Column:
     n = F.lit(every)
@@ -25,7 +28,10 @@ def pane_count(total: Column, every: int, flush: bool) -> Column:
 
 def _panes(counts: DataFrame, total: str, every: int, flush: bool) -> DataFrame:
     with_n = counts.withColumn("_panes", pane_count(F.col(total), every, flush)).where(F.col("_panes") >= 1)
-    return with_n.withColumn("pane_index", F.explode(F.sequence(F.lit(0), F.col("_panes") - 1))).drop("_panes")
+    # In two steps, so that no row ever holds a list of all panes of a hot window.
+    blocks = with_n.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_panes") - 1, F.lit(_BLOCK))))
+    last = F.least(F.col("_from") + F.lit(_BLOCK), F.col("_panes")) - 1
+    return blocks.withColumn("pane_index", F.explode(F.sequence(F.col("_from"), last))).drop("_panes", "_from")
 
 
 def accumulating_panes(counts: DataFrame, every: int = 10, flush: bool = True,

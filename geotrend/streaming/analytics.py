@@ -28,6 +28,7 @@ TOP_TABLE = T.StructType([
     T.StructField("tag", T.StringType()),
     T.StructField("score", T.LongType()),
     T.StructField("window_start", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -80,13 +81,25 @@ def rolled_up_results(spark: SparkSession, out: str, top: int = 5) -> DataFrame:
     return daily.unionByName(activity).unionByName(trends).select(*ROW_COLUMNS)
 
 
+def leaders(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Each window's leaders as the last batch that touched it left them, or the last one under ``before``."""
+    rows = spark.read.schema(TOP_TABLE).parquet(f"{out}/top")
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    last = rows.where("rank = 1").groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
+    return (rows.join(last, ["window_start", "batch_id"], "left_semi")
+            .select("window_start", "rank", "key", "tag", "score"))
+
+
 def refresh_top(batch: DataFrame, batch_id: int, out: str, top: int) -> None:
     """Log one micro-batch of changed 30-minute counts and re-rank the windows it touched.
 
     Counts only grow, so a window's new leaders are among its previous
     leaders and the keys changed in this batch: any other key is still
     outranked by the previous ``top``.  Re-ranking therefore reads only the
-    stored leaders of the touched windows, never the whole log.
+    stored leaders of the touched windows, never the whole log.  Each batch
+    writes its leaders as rows of its own and reads those of earlier batches,
+    so a batch repeated after a crash finds them whole.
     """
     spark = batch.sparkSession
     changed = batch.select("window_start", "key", "tag", "score").persist()
@@ -95,19 +108,18 @@ def refresh_top(batch: DataFrame, batch_id: int, out: str, top: int) -> None:
         # Windows touched by one micro-batch: those still open within the watermark.
         touched = [r["window_start"] for r in changed.select("window_start").distinct().collect()]
         if touched:
-            leaders = (spark.read.schema(TOP_TABLE).parquet(f"{out}/top")
-                       .where(F.col("window_start").isin(touched)).drop("rank"))
-            kept = leaders.join(changed, ["window_start", "key", "tag"], "left_anti")
+            earlier = leaders(spark, out, batch_id).where(F.col("window_start").isin(touched)).drop("rank")
+            kept = earlier.join(changed, ["window_start", "key", "tag"], "left_anti")
             ranked = topk.top_n_per_group(changed.unionByName(kept), ["window_start"], top)
-            overwrite_partitions(ranked.select("window_start", F.col("rank").cast("int").alias("rank"),
-                                               "key", "tag", "score"), f"{out}/top", ["window_start"])
+            overwrite_partitions(ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "key", "tag", "score",
+                                               F.lit(batch_id).cast("long").alias("batch_id")), f"{out}/top", ["batch_id"])
     finally:
         changed.unpersist()
 
 
 def trending_stream(spark: SparkSession, landing: str, out: str, top: int = 5) -> None:
     """Live top ``top`` per open 30-minute window, kept in ``out/top``."""
-    create_empty(spark, f"{out}/top", TOP_TABLE, ["window_start"])
+    create_empty(spark, f"{out}/top", TOP_TABLE, ["batch_id"])
     topic = read_table_stream(spark, landing, "topic_messages")
     per_window = counts.windowed_hashtag_counts(stream_occurrences(topic), counts.TRENDING)
     writer = (per_window.writeStream.outputMode("update")

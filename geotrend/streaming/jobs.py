@@ -58,8 +58,7 @@ def hashtag_analytics_stream(spark: SparkSession, folder: str) -> DataFrame:
 def live_trending(spark: SparkSession, folder: str) -> DataFrame:
     """Top five per 30-minute window, re-ranked as counts grow."""
     out = backfill(spark, folder, "topic_messages", "publish_time", "live_trending", analytics.trending_stream)
-    return (spark.read.schema(analytics.TOP_TABLE).parquet(f"{out}/top")
-            .select("window_start", "rank", "key", "tag", "score"))
+    return analytics.leaders(spark, out)
 
 
 def serving_store_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,6 +165,27 @@ def test_incremental_leaders_equal_a_full_rerank_of_the_log(spark, sample):
     out = jobs.backfill(spark, sample, "topic_messages", "publish_time", "trending-check", analytics.trending_stream)
     latest = analytics.latest_counts(spark.read.parquet(f"{out}/log"), ["window_start", "key", "tag"])
     full = topk.top_n_per_group(latest, ["window_start"], 5).select("window_start", "rank", "key", "tag", "score")
-    kept = spark.read.schema(analytics.TOP_TABLE).parquet(f"{out}/top").select("window_start", "rank", "key", "tag", "score")
+    kept = analytics.leaders(spark, out)
     g, w = spark_rows(kept), spark_rows(full)
     assert g == w, diff(g, w)
+
+
+def test_leaders_survive_a_crash_in_the_middle_of_a_batch(spark, tmp_path):
+    """Counts and the half-written batch are made up."""
+    import datetime as dt
+
+    from geotrend.streaming import analytics
+    from geotrend.streaming.sinks import create_empty
+
+    out, start = str(tmp_path), dt.datetime(2026, 3, 1)
+    create_empty(spark, f"{out}/top", analytics.TOP_TABLE, ["batch_id"])
+
+    def counts(*rows):
+        return spark.createDataFrame([(start, k, k, n) for k, n in rows], "window_start timestamp, key string, tag string, score long")
+
+    analytics.refresh_top(counts(("a", 5), ("b", 3)), 0, out, 2)
+    spark.createDataFrame([(1, "c", "c", 4, start)], "rank int, key string, tag string, score long, window_start timestamp"
+                          ).write.parquet(f"{out}/top/batch_id=1")
+    analytics.refresh_top(counts(("c", 4)), 1, out, 2)
+    got = [(r["rank"], r["key"], r["score"]) for r in analytics.leaders(spark, out).orderBy("rank").collect()]
+    assert got == [(1, "a", 5), (2, "c", 4)]
