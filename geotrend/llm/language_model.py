@@ -1,18 +1,22 @@
-"""Language-model scores by logistic mixing of hashed-context bit predictors.
-
-A word is spelled bit by bit, followed by a space; a document is its words and one more space.
-For every bit several predictors look up how often it was 1 after the same context: the last 1,
-2, 3, 4 or 6 bytes of the word, in hashed slots counted over the distinct words.  Their log-odds
-are mixed by weights that a gate picks (which bit it is, and the longest context that has been
-seen), learned online by logistic gradient steps; a last table corrects the mixed probability by
-what really followed it.  Spelling carries the share of tokens that are new words (estimated by
-the share of words seen once); the rest goes to known words by their counts.  So every text,
-unknown words included, has a probability, and its total bits per byte follow from the score.
-
-Contexts stay inside a word, so a word costs the same wherever it stands.  That lets the corpus
-be counted once as (word, count), each distinct word be spelled once, and its cost be joined back
-to the documents.  Texts travel in chunks of about 4 MB: a chunk keeps its documents as word
-numbers and gets back one row per distinct word, so a frequent word is never a hot row.
+"""Language-model scores by logistic mixing of context bit predictors over running text.
+
+A document is its words (A-Z lower-cased), each followed by a space, and one more space.  Its
+bytes are predicted bit by bit.  For every bit several predictors look up how often it was 1
+after the same context: the last 1, 2, 3, 4 or 6 bytes, across words, as often as the training
+text has them.  Their log-odds are mixed by weights that a gate picks (which bit it is, and the
+longest context that has been seen), learned online by logistic gradient steps; a last table
+corrects the mixed probability by what really followed it.  So every text, unknown words
+included, has a probability, and its total bits per byte follow from the score.
+
+A byte's cost depends only on itself and the six bytes before it.  So every distinct run of seven
+bytes (a gram) is counted and priced once, and its cost goes back to the documents.  Nothing is
+hashed: the counts are exact and grow with the corpus.  Grams are numbers whose highest byte is
+the latest context byte, so the grams of any context are neighbours.  They are dealt to tasks by
+ranges of about equal size, as many as the amount of text asks for.  A short context may lie on
+both sides of a range's edge; these few are counted over the whole corpus and sent to all tasks.
+
+Texts travel in chunks of about 8 MB: a chunk keeps its documents as word numbers, sends its
+distinct grams as one array per range, and gets their costs back in the same order.
 """
 
 from __future__ import annotations
@@ -24,7 +28,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,43 +35,72 @@ from geotrend.llm.tables import column_type, encode_words, sums, text_of, text_s
 
 #: Bytes of context of the predictors.
 ORDERS = (1, 2, 3, 4, 6)
-SLOTS = 1 << 20
+LONGEST = ORDERS[-1]
 #: Cells of the correcting table, over log-odds from -8 to 8.
 STEPS = 33
 RATE = 0.2
-#: Words in one online step, words counted at a time, and words that one training task takes.
-BATCH = 5000
-COUNTED = 60_000
-WORDS_PER_TASK = 250_000
-PRIME, MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
-SLOT_SHIFT = np.uint64(64 - SLOTS.bit_length() + 1)
-
-
-class Spelling:
-    """The bits of a batch of words with their contexts."""
-
-    def __init__(self, words: pa.Array) -> None:
-        spelled = pc.binary_join_element_wise(words.cast(pa.binary()), b" ", b"")
-        size = pc.binary_length(spelled).to_numpy(zero_copy_only=False)
-        self.offsets = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-        self.word = np.repeat(np.arange(len(words)), size)
-        self.data = np.frombuffer(b"".join(spelled.to_pylist()), np.uint8).astype(np.uint64)
-        place = np.arange(len(self.data)) - self.offsets[self.word]
-        letter = self.data + np.uint64(1)
-        self.contexts = []
-        for order in ORDERS:
-            context = np.zeros(len(letter), np.uint64)
-            for back in range(1, order + 1):
-                context[back:] = context[back:] * PRIME + np.where(place[back:] >= back, letter[:-back], 0)
-                context[:back] *= PRIME
-            self.contexts.append((context + np.uint64(order)) * MIX)
-
-    def bits(self) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-        """For each of a byte's 8 bits: its number, the bits, and each predictor's slots."""
-        for i in range(8):
-            node = (np.uint64(1 << i) | (self.data >> np.uint64(8 - i))) * PRIME
-            bit = (self.data >> np.uint64(7 - i)) & np.uint64(1)
-            yield i, bit.astype(np.float32), [((c ^ node) * MIX >> SLOT_SHIFT).astype(np.int64) for c in self.contexts]
+#: Grams in one online step, and grams priced at a time.
+BATCH = 20_000
+PRICED = 1 << 18
+#: Bytes of text in a chunk, and for each range of grams.
+CHUNK_BYTES = 8 << 20
+RANGE_BYTES = 8 << 20
+#: One in so many distinct grams, among every eighth byte's of a chunk, is looked at to place the ranges.
+SAMPLED = 250
+
+
+def grams(words: pa.Array, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte of a chunk's documents, and the offsets of the documents' bytes.
+
+    The last of ``words`` is empty and stands for the end of a document.
+    """
+    spelled = pc.binary_join_element_wise(words.cast(pa.binary()), b" ", b"")
+    size = pc.binary_length(spelled).to_numpy(zero_copy_only=False)
+    places = np.insert(ids, ends, len(words) - 1)
+    offsets = np.concatenate([[0], np.cumsum(size[places], dtype=np.int64)])[
+        np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
+    text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(places)], pa.int32()), spelled.take(pa.array(places))), b"")
+    data = np.frombuffer(text[0].as_buffer(), np.uint8)
+    found = np.zeros((len(data), 8), np.uint8)  # the bytes of little-endian numbers
+    found[:, 0] = data
+    for back in range(1, LONGEST + 1):
+        found[back:, LONGEST + 1 - back] = data[:-back]
+        for place in range(back):  # nothing stands before a document
+            first = offsets[:-1] + place
+            found[first[first < offsets[1:]], LONGEST + 1 - back] = 0
+    return found.view("<u8").ravel(), offsets
+
+
+def distinct_grams(found: np.ndarray, learns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams in order, and how often each occurs where ``learns``."""
+    marked = np.sort(found << np.uint64(1) | learns)
+    whole = marked >> np.uint64(1)
+    first = np.flatnonzero(np.concatenate([[True], whole[1:] != whole[:-1]]))
+    return whole[first], np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first)
+
+
+def levels(whole: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """From the longest order down: the order, its distinct (context, byte) entries, their counts, each gram's entry."""
+    entries, ids, above = whole, np.arange(len(whole)), LONGEST
+    for order in reversed(ORDERS):
+        if order < above:
+            short = entries >> np.uint64(8 * (above - order + 1)) << np.uint64(8) | entries & np.uint64(255)
+            entries, place = np.unique(short, return_inverse=True)
+            n, ids, above = np.bincount(place, n, len(entries)).astype(np.int64), place[ids], order
+        yield order, entries, n, ids
+
+
+def bit_counts(entries: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of a byte's 8 bits and each entry: how often the bit was 1 after the same context and bits, and how often it was seen."""
+    ones, seen = np.empty((8, len(entries)), np.float32), np.empty((8, len(entries)), np.float32)
+    for i in range(8):
+        node = entries >> np.uint64(8 - i)
+        new = np.concatenate([[True], node[1:] != node[:-1]])
+        first, group = np.flatnonzero(new), np.cumsum(new) - 1
+        bit = (entries >> np.uint64(7 - i) & np.uint64(1)).astype(np.int64)
+        seen[i] = np.add.reduceat(n, first)[group]
+        ones[i] = np.add.reduceat(n * bit, first)[group]
+    return ones, seen
 
 
 @dataclass
@@ -96,127 +128,170 @@ class Mixer:
         total = np.clip(np.einsum("nk,kn->n", self.weights[gate], odds), -8, 8)
         return gate, odds, total, np.rint((total + 8) * (STEPS - 1) / 16).astype(np.int64)
 
-    def learn(self, spelling: Spelling, counts: np.ndarray) -> None:
-        """One online step per bit number, each word predicted from all the others."""
-        for i, bit, slots in spelling.bits():
-            ones = [np.maximum(counts[k, 1, s] - bit, 0) for k, s in enumerate(slots)]
-            seen = [np.maximum(counts[k, 0, s] - 1, 0) for k, s in enumerate(slots)]
-            gate, odds, total, cell = self.mixed(i, ones, seen)
-            wrong = bit - 1 / (1 + np.exp(-total))
-            share = np.maximum(np.bincount(gate, minlength=len(self.weights)), 1)
-            for k in range(len(ORDERS)):
-                self.weights[:, k] += RATE * np.bincount(gate, wrong * odds[k], len(self.weights)) / share
-            self.table[0, i] += np.bincount(cell, bit, STEPS)
-            self.table[1, i] += np.bincount(cell, minlength=STEPS)
-
-    def cost(self, spelling: Spelling, counts: np.ndarray) -> np.ndarray:
-        """Each word's log10 probability."""
-        total = np.zeros(len(spelling.data))
-        for i, bit, slots in spelling.bits():
-            _, _, odds, cell = self.mixed(i, [counts[k, 1, s] for k, s in enumerate(slots)],
-                                          [counts[k, 0, s] for k, s in enumerate(slots)])
-            refined = (1 / (1 + np.exp(-odds)) + (self.table[0, i] / self.table[1, i])[cell]) / 2
-            total += np.log10(np.where(bit > 0, refined, 1 - refined))
-        return sums(total, spelling.offsets)
-
-
-def _batches(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
-        for start in range(0, batch.num_rows, BATCH):
-            yield batch.slice(start, BATCH)
-
-
-def _gathered(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
-    """The words of all batches, about ``COUNTED`` at a time."""
-    held: list[pa.Array] = []
-    for batch in rows:
-        held.append(batch.column("word"))
-        if sum(map(len, held)) >= COUNTED:
-            yield pa.concat_arrays(held)
-            held = []
-    if held:
-        yield pa.concat_arrays(held)
-
-
-def context_counts(words: DataFrame) -> np.ndarray:
-    """Per predictor and slot: how many bits the distinct words have there, and how many are 1.
-
-    Tasks send one array per predictor; the result's size is fixed.
+    def learn(self, i: int, bit: np.ndarray, n: np.ndarray, ones: list[np.ndarray], seen: list[np.ndarray]) -> None:
+        """One online step for bit number ``i`` of grams that occur ``n`` times, each predicted from all other text."""
+        gate, odds, total, cell = self.mixed(i, [np.maximum(x - bit, 0) for x in ones], [np.maximum(x - 1, 0) for x in seen])
+        wrong = n * (bit - 1 / (1 + np.exp(-total)))
+        share = np.maximum(np.bincount(gate, n, len(self.weights)), 1)
+        for k in range(len(ORDERS)):
+            self.weights[:, k] += RATE * np.bincount(gate, wrong * odds[k], len(self.weights)) / share
+        self.table[0, i] += np.bincount(cell, n * bit, STEPS)
+        self.table[1, i] += np.bincount(cell, n, STEPS)
+
+    def cost(self, i: int, bit: np.ndarray, ones: list[np.ndarray], seen: list[np.ndarray]) -> np.ndarray:
+        """The log10 probability of bit number ``i``."""
+        _, _, odds, cell = self.mixed(i, ones, seen)
+        refined = (1 / (1 + np.exp(-odds)) + (self.table[0, i] / self.table[1, i])[cell]) / 2
+        return np.log10(np.where(bit > 0, refined, 1 - refined))
+
+
+def prices(whole: np.ndarray, n: np.ndarray, shared: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The log10 probability of each gram's last byte after the others.
+
+    ``whole`` are the distinct grams of a range in order and ``n`` their counts in training;
+    ``shared`` has, by order, the entries and corpus-wide counts of contexts that reach beyond it.
     """
-    def count(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(ORDERS), 2, SLOTS), np.float32)
-        for gathered in _gathered(rows):
-            for _, bit, slots in Spelling(gathered).bits():
-                for k, slot in enumerate(slots):
-                    total[k, 0] += np.bincount(slot, minlength=SLOTS)
-                    total[k, 1] += np.bincount(slot, bit, SLOTS)
-        yield from packed(total)
-
-    def add(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in rows:
-            for part, data in zip(batch.column("part").to_pylist(), batch.column("data")):
-                values = np.frombuffer(data.as_buffer(), np.float32)
-                total[part] = total[part] + values if part in total else values.copy()
-        for part, values in total.items():
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "data": [values.tobytes()]})
-
-    def packed(total: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for part, values in enumerate(total.reshape(-1, SLOTS)):
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "data": [values.tobytes()]})
-
-    schema = "part int, data binary"
-    parts = words.mapInArrow(count, schema).repartition(2 * len(ORDERS), "part").mapInArrow(add, schema).toArrow()
-    total = np.zeros((2 * len(ORDERS), SLOTS), np.float32)
-    for part, data in zip(parts["part"].to_pylist(), parts["data"].to_pylist()):
-        total[part] = np.frombuffer(data, np.float32)
-    return total.reshape(len(ORDERS), 2, SLOTS)
-
-
-def trained_mixer(words: DataFrame, counts: Broadcast) -> Mixer:
-    """The mean of the mixers that each task learns online over its share of the words."""
-    def learn(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, seen = Mixer.fresh(), False
-        for batch in _batches(rows):
-            mixer.learn(Spelling(batch.column("word")), counts.value)
-            seen = True
-        if seen:
-            values = np.concatenate([mixer.weights.ravel(), mixer.table.ravel()])
-            yield pa.RecordBatch.from_pydict({"i": pa.array(np.arange(len(values)), pa.int32()), "value": values})
-
-    mean = words.mapInArrow(learn, "i int, value double").groupBy("i").agg(F.avg("value").alias("value")).toArrow()
+    counted = []
+    for order, entries, own, ids in levels(whole, n):
+        if order in shared:
+            wide, total = shared[order]
+            every = np.union1d(entries, wide)
+            place, count = np.searchsorted(every, entries), np.zeros(len(every), np.int64)
+            count[place] = own
+            count[np.searchsorted(every, wide)] = total
+            entries, own, ids = every, count, place[ids]
+        counted.insert(0, (ids, *bit_counts(entries, own)))
+
+    def looked_up(i: int, at: np.ndarray | slice) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        bit = (whole[at] >> np.uint64(7 - i) & np.uint64(1)).astype(np.float32)
+        return bit, [ones[i][ids[at]] for ids, ones, _ in counted], [seen[i][ids[at]] for ids, _, seen in counted]
+
     mixer = Mixer.fresh()
-    if len(mean):
-        values = np.zeros(len(mean))
-        values[mean["i"].to_numpy()] = mean["value"].to_numpy()
-        cut = mixer.weights.size
-        mixer = Mixer(values[:cut].reshape(mixer.weights.shape), values[cut:].reshape(mixer.table.shape))
-    return mixer
+    known = np.random.default_rng(0).permutation(np.flatnonzero(n))
+    for start in range(0, len(known), BATCH):
+        at = known[start:start + BATCH]
+        for i in range(8):
+            bit, ones, seen = looked_up(i, at)
+            mixer.learn(i, bit, n[at], ones, seen)
+    cost = np.zeros(len(whole))
+    for start in range(0, len(whole), PRICED):
+        at = slice(start, start + PRICED)
+        for i in range(8):
+            cost[at] += mixer.cost(i, *looked_up(i, at))
+    return cost
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers byte plane by byte plane, which compresses well when they are in order."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _chunk_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each chunk's number, distinct grams and their counts in training."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            words, ids, ends, held_out = (batch.column(c)[row].values for c in ("words", "ids", "ends", "held_out"))
+            found, offsets = grams(words, ids.to_numpy(), ends.to_numpy())
+            learns = np.repeat(~held_out.to_numpy(zero_copy_only=False), np.diff(offsets))
+            yield batch.column("chunk")[row].as_py(), *distinct_grams(found, learns)
+
+
+def range_edges(cut: DataFrame) -> np.ndarray:
+    """The first contexts of all ranges but the lowest, from a sample of the chunks' grams."""
+    size = cut.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    ranges = -(-size // RANGE_BYTES)
+    if ranges < 2:
+        return np.zeros(0, np.uint64)
+    sample = cut.select(F.explode("sample").alias("context"))
+    found = sample.approxQuantile("context", [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    return np.unique(np.array(found).astype(np.uint64))
+
+
+def shared_counts(cut: DataFrame, edges: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By order: entries and counts of the contexts that an edge cuts, at most one for each edge."""
+    contexts = {o: np.unique(edges >> np.uint64(8 * (LONGEST - o))) for o in ORDERS[:-1]}
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, whole, n in _chunk_grams(batches):
+            for order, entries, own, _ in levels(whole, n):
+                if order < LONGEST:
+                    at = np.isin(entries >> np.uint64(8), contexts[order]) & (own > 0)
+                    yield pa.RecordBatch.from_pydict({"context_bytes": pa.array(np.full(at.sum(), order), pa.int32()),
+                                                      "entry": entries[at].astype(np.int64), "n": own[at]})
+
+    if not len(edges):
+        return {}
+    found = (cut.select("chunk", "words", "ids", "ends", "held_out").mapInArrow(count, "context_bytes int, entry long, n long")
+             .groupBy("context_bytes", "entry").agg(F.sum("n").alias("n")).toArrow())
+    order, entry, n = (found[c].to_numpy() for c in ("context_bytes", "entry", "n"))
+    shared = {}
+    for o in ORDERS[:-1]:
+        at = np.flatnonzero(order == o)
+        at = at[np.argsort(entry[at])]
+        shared[o] = entry[at].astype(np.uint64), n[at]
+    return shared
+
+
+def gram_costs(cut: DataFrame) -> DataFrame:
+    """For each chunk and range: the costs of the chunk's distinct grams there, in order."""
+    edges = range_edges(cut)
+    shared = cut.sparkSession.sparkContext.broadcast(shared_counts(cut, edges))
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, whole, n in _chunk_grams(batches):
+            bounds = [0, *np.searchsorted(whole, edges << np.uint64(8)), len(whole)]
+            for part, (start, end) in enumerate(zip(bounds, bounds[1:])):
+                if start < end:
+                    yield pa.RecordBatch.from_pydict({
+                        "part": pa.array([part], pa.int32()), "chunk": pa.array([chunk], pa.int64()),
+                        "grams": [packed(whole[start:end])], "n": [packed(n[start:end])]})
+
+    def price(rows: pa.Table) -> pa.Table:
+        sent = [unpacked(data, np.uint64) for data in rows["grams"].to_pylist()]
+        whole, place = np.unique(np.concatenate(sent), return_inverse=True)
+        n = np.bincount(place, np.concatenate([unpacked(data, np.int64) for data in rows["n"].to_pylist()]), len(whole))
+        cost = prices(whole, n.astype(np.int64), shared.value).astype(np.float32)[place]
+        ends = np.cumsum([len(part) for part in sent])
+        return pa.table({"chunk": rows["chunk"], "part": rows["part"],
+                         "costs": [part.tobytes() for part in np.split(cost, ends[:-1])]})
+
+    return (cut.select("chunk", "words", "ids", "ends", "held_out")
+            .mapInArrow(send, "part int, chunk long, grams binary, n binary")
+            .groupBy("part").applyInArrow(price, "chunk long, part int, costs binary"))
 
 
 def chunks(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Documents in chunks: one row holds the documents' ids and word numbers, and the distinct words.
 
-    The last word of each chunk is empty and stands for the end of a document.
+    The last word of each chunk is empty and stands for the end of a document.  ``size`` is the
+    chunk's bytes, and ``sample`` has contexts of some of its distinct grams.
     """
     kind = column_type(docs, doc_id)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=CHUNK_BYTES):
             ids, offsets, words = encode_words(part.column("text"))
             learns = ~part.column("held_out").to_numpy(zero_copy_only=False)
             n = np.bincount(ids, np.repeat(learns, np.diff(offsets)), len(words)).astype(np.int64)
+            words = pa.concat_arrays([words, pa.array([""], words.type)])
+            found, _ = grams(words, ids, offsets[1:])
+            seen = np.unique(found[::8])[SAMPLED // 2::SAMPLED] >> np.uint64(8)
             row = {"doc_ids": part.column("doc_id"), "held_out": part.column("held_out"),
                    "ends": pa.array(offsets[1:], pa.int32()), "ids": pa.array(ids, pa.int32()),
-                   "words": pa.concat_arrays([words, pa.array([""], words.type)]),
-                   "n": pa.array(np.append(n, learns.sum()), pa.int64())}
+                   "words": words, "n": pa.array(np.append(n, learns.sum()), pa.int64()),
+                   "sample": pa.array(seen.astype(np.float64))}  # 48 bits, exact
             yield pa.RecordBatch.from_arrays(
-                [pa.array([int.from_bytes(os.urandom(7), "big")], pa.int64()),
+                [pa.array([int.from_bytes(os.urandom(7), "big")], pa.int64()), pa.array([len(found)], pa.int64()),
                  *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in row.values())],
-                names=["chunk", *row])
+                names=["chunk", "size", *row])
 
-    schema = (f"chunk long, doc_ids array<{kind}>, held_out array<boolean>, ends array<int>, ids array<int>, "
-              "words array<string>, n array<long>")
+    schema = (f"chunk long, size long, doc_ids array<{kind}>, held_out array<boolean>, ends array<int>, ids array<int>, "
+              "words array<string>, n array<long>, sample array<double>")
     return docs.select(docs[doc_id].alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        text_of(docs, text).alias("text")).mapInArrow(run, schema)
 
@@ -235,36 +310,29 @@ def scores(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str =
     vocabulary = written(listed.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     known = vocabulary.where("n > 0")
     tokens, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    once_seen = known.where("n = 1").count()
-    learning = known.repartition(max(1, round(distinct / WORDS_PER_TASK)))
-    shared = docs.sparkSession.sparkContext.broadcast(context_counts(learning))  # of fixed size
-    mixer = trained_mixer(learning, shared)
-    new = min(max(once_seen, 1) / max(tokens, 1), 0.5) if tokens else 1.0
-
-    def spell(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(rows):
-            spelled = mixer.cost(Spelling(batch.column("word")), shared.value) + np.log10(new)
-            share = (1 - new) * batch.column("n").to_numpy() / max(tokens, 1)
-            counted = np.log10(share, out=np.full(len(share), -np.inf), where=share > 0)
-            cost = np.logaddexp(counted * np.log(10), spelled * np.log(10)) / np.log(10)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(cost)], names=["word", "n", "cost"])
-
-    priced = written(vocabulary.mapInArrow(spell, "word string, n long, cost double"), "priced-words")
-    back = listed.select("chunk", "place", "word").join(priced, "word").select("chunk", "place", "n", "cost")
     floor = np.log10(tokens + 0.1 * (distinct + 1))
-
-    def total(chunk: pa.Table, words: pa.Table) -> pa.Table:
-        place = words["place"].to_numpy()
-        n, cost = np.zeros(len(place)), np.zeros(len(place))
-        n[place], cost[place] = words["n"].to_numpy(), words["cost"].to_numpy()
-        row = {name: chunk[name].chunk(0).flatten() for name in ("doc_ids", "held_out", "ends", "ids")}
-        ids, offsets = row["ids"].to_numpy(), np.concatenate([[0], row["ends"].to_numpy()])
+    counted = listed.select("chunk", "place", "word").join(vocabulary, "word").select(
+        "chunk", "place", "n", F.lit(None).cast("binary").alias("costs"))
+    priced = gram_costs(cut).select("chunk", F.col("part").alias("place"), F.lit(None).cast("long").alias("n"), "costs")
+
+    def total(chunk: pa.Table, back: pa.Table) -> pa.Table:
+        row = {name: chunk[name].chunk(0).flatten() for name in ("doc_ids", "held_out", "ends", "ids", "words")}
+        ids, ends = row["ids"].to_numpy(), row["ends"].to_numpy()
+        offsets = np.concatenate([[0], ends])
+        words, costs = back.filter(pc.is_valid(back["n"])), back.filter(pc.is_valid(back["costs"])).sort_by("place")
+        n = np.zeros(len(row["words"]))
+        n[words["place"].to_numpy()] = words["n"].to_numpy()
         whole = lambda value: sums(value[ids], offsets) + value[-1]
+
+        found, bounds = grams(row["words"], ids, ends)
+        coded = pa.array(found).dictionary_encode()
+        cost = np.empty(len(coded.dictionary))
+        cost[np.argsort(coded.dictionary.to_numpy())] = np.frombuffer(b"".join(costs["costs"].to_pylist()), np.float32)
         return pa.table({"doc_id": row["doc_ids"], "held_out": row["held_out"], "n_tokens": np.diff(offsets) + 1,
-                         "n_known": whole((n > 0).astype(np.int64)), "train_tokens": np.full(len(offsets) - 1, tokens),
-                         "base_score": whole(np.log10(n + 0.1) - floor), "score": whole(cost)})
+                         "n_known": whole((n > 0).astype(np.int64)), "train_tokens": np.full(len(ends), tokens),
+                         "base_score": whole(np.log10(n + 0.1) - floor), "score": sums(cost[coded.indices.to_numpy()], bounds)})
 
     schema = (f"doc_id {column_type(docs, doc_id)}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
               "base_score double, score double")
-    documents = cut.select(F.col("chunk").alias("home"), "doc_ids", "held_out", "ends", "ids")
-    return documents.groupBy("home").cogroup(back.groupBy("chunk")).applyInArrow(total, schema)
+    documents = cut.select(F.col("chunk").alias("home"), "doc_ids", "held_out", "ends", "ids", "words")
+    return documents.groupBy("home").cogroup(counted.union(priced).groupBy("chunk")).applyInArrow(total, schema)

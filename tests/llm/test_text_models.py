@@ -10,6 +10,7 @@ from geotrend.llm import importance, language_model, toxicity
 from geotrend.llm.html_blocks import blocks
 from geotrend.llm.html_extraction import extract, main_text, trained
 from geotrend.llm.html_training import labelled_pages
+from geotrend.llm.tables import encode_words
 
 WORDS = "river stone cloud window garden paper morning table quiet little yellow north simple".split()
 
@@ -68,21 +69,30 @@ def test_language_scores_match_counts(spark):
     assert language_model.scores(docs.limit(0), F.lit(False)).count() == 0
 
 
-def test_spelling_probabilities_sum_to_one():
-    words = pa.array(["ab", "abc", "b"])
-    counts = np.zeros((len(language_model.ORDERS), 2, language_model.SLOTS), np.float32)
-    for _, bit, slots in language_model.Spelling(words).bits():
-        for k, slot in enumerate(slots):
-            np.add.at(counts[k, 0], slot, 1)
-            np.add.at(counts[k, 1], slot, bit)
-    first = language_model.Spelling(pa.array([bytes([b]) for b in range(256)], pa.binary()))
-    mixer = language_model.Mixer.fresh()
-    total = np.zeros(256)
-    for i, bit, slots in first.bits():
-        _, _, odds, cell = mixer.mixed(i, [counts[k, 1, s] for k, s in enumerate(slots)], [counts[k, 0, s] for k, s in enumerate(slots)])
-        p = (1 / (1 + np.exp(-odds)) + (mixer.table[0, i] / mixer.table[1, i])[cell]) / 2
-        total += np.log(np.where(bit > 0, p, 1 - p))[::2]  # every other byte is the space that ends the word
-    assert abs(np.exp(total).sum() - 1) < 1e-6
+def grams_of(texts):
+    ids, offsets, words = encode_words(pa.array(texts))
+    return language_model.grams(pa.concat_arrays([words, pa.array([""])]), ids, offsets[1:])
+
+
+def test_next_byte_probabilities_sum_to_one():
+    seen, _ = grams_of(["ab abc b", "abc ab"])
+    for context in np.unique(seen >> np.uint64(8)):
+        every = context << np.uint64(8) | np.arange(256, dtype=np.uint64)
+        whole = np.union1d(seen, every)
+        cost = language_model.prices(whole, np.array([(seen == g).sum() for g in whole]), {})
+        assert abs((10 ** cost[np.isin(whole, every)]).sum() - 1) < 1e-5
+
+
+def test_language_scores_depend_on_word_order(spark):
+    chance = random.Random(5)
+    pairs = list(zip(WORDS[::2], WORDS[1::2]))
+    rows = [(i, " ".join(w for pair in chance.choices(pairs, k=20) for w in pair)) for i in range(200)]
+    kept = " ".join(w for pair in pairs for w in pair)
+    swapped = " ".join(w for pair in pairs for w in reversed(pair))
+    docs = spark.createDataFrame(rows + [(1000, kept), (1001, swapped)], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.scores(docs, F.col("doc_id") >= 1000).where("held_out").collect()}
+    assert abs(found[1000].base_score - found[1001].base_score) < 1e-9
+    assert found[1000].score > found[1001].score + 3
 
 
 def test_page_labels_on_unseen_pages():
