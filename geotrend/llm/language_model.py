@@ -72,11 +72,13 @@ def grams(words: pa.Array, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarra
 
 
 def distinct_grams(found: np.ndarray, learns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams in order, and how often each occurs where ``learns``."""
-    marked = np.sort(found << np.uint64(1) | learns)
-    whole = marked >> np.uint64(1)
-    first = np.flatnonzero(np.concatenate([[True], whole[1:] != whole[:-1]]))
-    return whole[first], np.add.reduceat((marked & np.uint64(1)).astype(np.int64), first)
+    """The distinct grams in order, and how often each occurs where ``learns``; ``found`` is used up."""
+    found <<= np.uint64(1)  # in place, as these are the largest arrays of a task
+    found |= learns
+    found.sort()
+    first = np.concatenate([[0], np.flatnonzero((found[1:] ^ found[:-1]) > 1) + 1])
+    whole = found[first] >> np.uint64(1)
+    return whole, np.add.reduceat(found.view(np.uint8)[::8] & 1, first, dtype=np.int64)
 
 
 def levels(whole: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -182,7 +184,7 @@ def prices(whole: np.ndarray, n: np.ndarray, shared: dict[int, tuple[np.ndarray,
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers byte plane by byte plane, which compresses well when they are in order."""
+    """Numbers byte plane by byte plane, which compresses well when their high bytes are alike."""
     return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
@@ -258,7 +260,7 @@ def gram_costs(cut: DataFrame) -> DataFrame:
         cost = prices(whole, n.astype(np.int64), shared.value).astype(np.float32)[place]
         ends = np.cumsum([len(part) for part in sent])
         return pa.table({"chunk": rows["chunk"], "part": rows["part"],
-                         "costs": [part.tobytes() for part in np.split(cost, ends[:-1])]})
+                         "costs": [packed(part) for part in np.split(cost, ends[:-1])]})
 
     return (cut.select("chunk", "words", "ids", "ends", "held_out")
             .mapInArrow(send, "part int, chunk long, grams binary, n binary")
@@ -327,10 +329,11 @@ def scores(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str =
         found, bounds = grams(row["words"], ids, ends)
         coded = pa.array(found).dictionary_encode()
         cost = np.empty(len(coded.dictionary))
-        cost[np.argsort(coded.dictionary.to_numpy())] = np.frombuffer(b"".join(costs["costs"].to_pylist()), np.float32)
+        cost[np.argsort(coded.dictionary.to_numpy())] = np.concatenate(
+            [unpacked(data, np.float32) for data in costs["costs"].to_pylist()])
         return pa.table({"doc_id": row["doc_ids"], "held_out": row["held_out"], "n_tokens": np.diff(offsets) + 1,
                          "n_known": whole((n > 0).astype(np.int64)), "train_tokens": np.full(len(ends), tokens),
-                         "base_score": whole(np.log10(n + 0.1) - floor), "score": sums(cost[coded.indices.to_numpy()], bounds)})
+                         "base_score": whole(np.log10(n + 0.1) - floor), "score": np.add.reduceat(cost[coded.indices.to_numpy()], bounds[:-1])})
 
     schema = (f"doc_id {column_type(docs, doc_id)}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
               "base_score double, score double")

@@ -95,6 +95,26 @@ def test_language_scores_depend_on_word_order(spark):
     assert found[1000].score > found[1001].score + 3
 
 
+def test_contexts_are_counted_apart_however_many_there_are(spark, monkeypatch):
+    chance = random.Random(6)
+    texts = [" ".join("".join(chance.choices("abcdefgh", k=chance.randint(1, 9))) for _ in range(60)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 20_000)
+    monkeypatch.setattr(language_model, "SAMPLED", 10)
+    cut = language_model.written(language_model.chunks(docs, F.lit(False)), "word-chunks")
+    edges = language_model.range_edges(cut)
+    shared = language_model.shared_counts(cut, edges)
+    assert len(edges) >= 4
+    every, _ = grams_of(texts)
+    for order, (entries, n) in shared.items():
+        low = np.uint64(8 * (language_model.LONGEST - order + 1))
+        exact = Counter((every >> low << np.uint64(8) | every & np.uint64(255)).tolist())
+        assert dict(zip(entries.tolist(), n.tolist())) == {e: c for e, c in exact.items() if e >> 8 in set((entries >> np.uint64(8)).tolist())}
+        assert set((edges >> np.uint64(8 * (language_model.LONGEST - order))).tolist()) >= set((entries >> np.uint64(8)).tolist())
+    found = language_model.scores(docs, F.lit(False)).collect()
+    assert len(found) == len(texts) and all(r.score < 0 and math.isfinite(r.score) for r in found)
+
+
 def test_page_labels_on_unseen_pages():
     field, wrong, total = trained(), 0, 0
     for page, labels in labelled_pages(seed=11, pages=100):
