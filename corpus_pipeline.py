@@ -34,10 +34,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of close SimHash fingerprints: the one with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # Rows may share an id; of those one text stays.
-    return keep_rows(docs, first.groupBy("component_id", "doc_id").agg(F.min("text_hash").alias("text_hash")))
+    # Ids may be missing or shared, so a group goes by its root; a row without an id stays only if none has one.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    return keep_rows(docs, simhash.near_duplicates(docs).groupBy("root").agg(first).select("first.doc_id", "first.text_hash"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -86,9 +86,9 @@ def close_pairs(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, text: str = "text",
                     doc_id: str = "doc_id") -> DataFrame:
-    """One row per row of ``docs``: doc_id, fingerprint, component_id, text_hash.
+    """One row per row of ``docs``: doc_id, fingerprint, component_id, text_hash, root.
 
-    ``component_id`` is the smallest doc_id among all documents reachable over links, itself
+    ``root`` is one fingerprint of the group, the same for all its rows.  ``component_id`` is the smallest doc_id among all documents reachable over links, itself
     included (null ids are passed over).  Rows that repeat an id are fingerprinted each on
     their own.  An empty table gives an empty result.
     """
@@ -98,5 +98,5 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     labelled = (smallest.join(roots, smallest.fingerprint == roots.node, "left")
                 .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     component = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = labelled.join(component, "root").select("fingerprint", "component_id")
-    return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash")
+    members = labelled.join(component, "root").select("fingerprint", "component_id", "root")
+    return marked.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash", "root")

@@ -28,3 +28,13 @@ def test_stages_keep_clean_rows_and_columns(spark, tmp_path):
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(ids)
     assert corpus_pipeline.STAGES[2][1](spark, kept.limit(0), str(tmp_path)).count() == 0
+
+
+def test_near_copies_go_by_text_where_ids_are_missing_or_shared(spark, tmp_path):
+    chance = random.Random(12)
+    texts = [" ".join("".join(chance.choices("abcdefghijklmnop", k=6)) for _ in range(60)) for _ in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[4]), (None, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.text, r.doc_id) for r in kept if r.doc_id) == sorted([(texts[2], 7), (texts[3], 7), (texts[4], 8)])
+    assert {r.text for r in kept if r.doc_id is None} == {texts[0], texts[1]}
