@@ -15,6 +15,8 @@ CUT = re.compile(r"<[a-zA-Z/!?]")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is not text of the page.
 RAW = {"script", "style", "template", "noscript", "title", "textarea", "svg", "select", "iframe", "object"}
+#: Those that run to the end of the page when their end tag is missing; of the others only the tag is skipped.
+UNENDED = {"script", "style", "title", "textarea", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "img", "wbr"}
@@ -56,8 +58,11 @@ def blocks(page: str) -> list[tuple[str, list[str]]]:
                 while stack.pop()[0] != name:
                     pass
         elif name in RAW:
+            if name == "svg" and tag[3].endswith("/"):
+                continue
             end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if end or name in UNENDED:
+                at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
             if name in ("p", "li") and stack and stack[-1][0] == name:
                 stack.pop()

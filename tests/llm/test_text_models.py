@@ -124,6 +124,13 @@ def test_page_labels_on_unseen_pages():
     assert wrong / total < 0.02
 
 
+def test_elements_without_end_tags_keep_the_text_after_them():
+    for tag in ("<svg/>", '<svg class="icon" />', "<svg>", "<select>", "<object>", "<noscript>", "<template>"):
+        assert [t for t, _ in blocks(f"<p>Before</p>{tag}<p>After</p>")] == ["Before", "After"], tag
+    assert [t for t, _ in blocks("<svg/><p>Between</p><svg><text>drawn</text></svg><p>After</p>")] == ["Between", "After"]
+    assert [t for t, _ in blocks("<p>Before</p><script>var x = 1")] == ["Before"]
+
+
 def test_main_text_of_odd_pages(spark):
     page = ('<nav><a href="/">Home</a></nav><script>var t="</p>";</script><article><h1>A title</h1><p>First &amp;\n second <b>bold</b>.'
             '<p>An open paragraph that ends here.</article><footer>&copy; someone</footer><scr')
