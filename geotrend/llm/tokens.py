@@ -35,23 +35,25 @@ class Vocabulary:
     """Token bytes by id; ships to tasks as plain data."""
 
     ranks: dict[bytes, int]
+    #: Tokens that are found in a text before it is cut into words, such as the end of a text.
+    added: dict[str, int]
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
-        """From a ``tokenizers`` JSON file; its special tokens are left out, so their names are ordinary text."""
+        """From a ``tokenizers`` JSON file; where a text spells one of its added tokens, it gets that token's id."""
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        special = {t["content"] for t in content.get("added_tokens", [])}
+        added = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
         letters = _bytes_of_letters()
         return cls({bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items()
-                    if token not in special})
+                    if token not in added}, added)
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks}
+        return {"ranks": self.ranks, "added": self.added}
 
     @cached_property
     def encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens=self.added)
 
     @cached_property
     def widths(self) -> np.ndarray:
@@ -68,6 +70,8 @@ class Vocabulary:
         """The ids of each text; null and empty texts have none."""
         texts = pc.fill_null(texts, "")
         mixed = pc.match_substring_regex(texts, SPACE + " ").to_numpy(zero_copy_only=False)
+        for token in self.added:
+            mixed = mixed | pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         lists = pc.split_pattern(pc.if_else(pa.array(mixed), "", texts), " ")
         coded = lists.flatten().dictionary_encode()
         flat, starts = self._words(coded.dictionary)
@@ -77,7 +81,7 @@ class Vocabulary:
         found = []
         for i, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
             if mixed[i]:
-                found.append(self.one(texts[i].as_py()))
+                found.append(np.array(self.encoding.encode(texts[i].as_py(), allowed_special="all"), np.uint32))
                 continue
             words = ids[start + 1:end]
             n = size[words]

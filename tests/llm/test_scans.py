@@ -91,7 +91,8 @@ def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     reference, vocabulary = Tokenizer.from_file(path), Vocabulary.read(path)
     chance = random.Random(9)
-    odd = [None, "", " ", "a  b", "a \n b\n\n", "tail ", "ünï cödé", "x　 y", "don't", "日本語 text"]
+    odd = [None, "", " ", "a  b", "a \n b\n\n", "tail ", "ünï cödé", "x　 y", "don't", "日本語 text", "<|endoftext|>",
+           "one <|endoftext|> two<|endoftext|>three"]  # made up: texts that spell the end token
     texts = odd + [" ".join(chance.choices(["river", "stone,", "cloud.\n"], k=chance.randint(1, 900))) for _ in range(60)]
     rows = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary, 256, with_ids=True).collect()
     for i, text in enumerate(texts):
