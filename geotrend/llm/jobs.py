@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrend.llm import (decontamination, exact_dedup, html_extraction, importance, language_model, licenses, packing, simhash,
-                          toxicity, warc)
+from geotrend.llm import (alignment, decontamination, exact_dedup, html_extraction, importance, language_model, licenses, packing,
+                          simhash, toxicity, warc)
 from geotrend.llm.tables import column_type
 from geotrend.llm.tokens import Vocabulary
 
@@ -99,3 +99,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: the main text of its html, without menus, adverts, comments and other surroundings."""
     found = html_extraction.extract(_table(spark, folder, "pages"), html_extraction.trained())
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how its byte-level tokens line up with those of ``piece_bpe_32k.model`` in the same folder."""
+    pieces = alignment.Pieces.read(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return alignment.aligned(_table(spark, folder, "documents"), default_vocabulary(), pieces)
