@@ -32,6 +32,8 @@ from geotrend.llm.tables import column_type, sums, text_of, text_slices, written
 from geotrend.llm.tokens import Vocabulary
 
 CHUNK_BYTES = 8 << 20
+#: Bytes of text aligned at a time, which bounds a task's memory.
+ALIGNED_BYTES = 1 << 20
 #: Tokens after which a long document may start anew as another one.
 LANE = 512
 
@@ -187,8 +189,14 @@ def chunks(docs: DataFrame, aligner: Aligner) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=CHUNK_BYTES):
-            found = aligner.align(part.column("text"))
-            coded = pa.array(found.pop("a") * n_b + found.pop("b")).dictionary_encode()
+            found = {}
+            for texts in text_slices([part], limit=ALIGNED_BYTES):
+                some = aligner.align(texts.column("text"))
+                some["pairs"] = some.pop("a") * n_b + some.pop("b")
+                for name, value in some.items():
+                    found.setdefault(name, []).append(value)
+            found = {name: np.concatenate(value) for name, value in found.items()}
+            coded = pa.array(found.pop("pairs")).dictionary_encode()
             links = coded.indices.to_numpy(zero_copy_only=False)
             row = {"doc_id": part.column("doc_id"), **{name: pa.array(value) for name, value in found.items()}, "links": coded.indices.cast(pa.int32()),
                    "pairs": coded.dictionary, "n": pa.array(np.bincount(links, minlength=len(coded.dictionary)))}
