@@ -8,7 +8,7 @@ documents that are done.  Long documents go as several, starting at known cuts,
 about as many steps as a short document has tokens.
 
 How often two ids are linked is counted over the whole corpus.  Documents travel in chunks of about
-8 MB: a chunk keeps its links as numbers of its distinct id pairs, sends one row for each pair, and
+3 MB: a chunk keeps its links as numbers of its distinct id pairs, sends one row for each pair, and
 gets the corpus-wide counts back.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from geotrend.llm.tables import column_type, sums, text_of, text_slices, written
 from geotrend.llm.tokens import Vocabulary
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 3 << 20
 #: Bytes of text aligned at a time, which bounds a task's memory.
 ALIGNED_BYTES = 1 << 20
 #: Tokens after which a long document may start anew as another one.
@@ -195,7 +195,7 @@ def chunks(docs: DataFrame, aligner: Aligner) -> DataFrame:
                 some["pairs"] = some.pop("a") * n_b + some.pop("b")
                 for name, value in some.items():
                     found.setdefault(name, []).append(value)
-            found = {name: np.concatenate(value) for name, value in found.items()}
+            found = {name: np.concatenate(found.pop(name)) for name in list(found)}
             coded = pa.array(found.pop("pairs")).dictionary_encode()
             links = coded.indices.to_numpy(zero_copy_only=False)
             row = {"doc_id": part.column("doc_id"), **{name: pa.array(value) for name, value in found.items()}, "links": coded.indices.cast(pa.int32()),
