@@ -184,7 +184,7 @@ class Aligner:
 
 
 def chunks(docs: DataFrame, aligner: Aligner) -> DataFrame:
-    """Aligned documents in chunks: their columns as arrays, links as numbers of the chunk's distinct pairs, and the pairs' counts."""
+    """Aligned documents with the number of their chunk, their links as numbers of its distinct id pairs, and on its first row these pairs with their counts."""
     n_b = len(aligner.b.spelled)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,15 +197,16 @@ def chunks(docs: DataFrame, aligner: Aligner) -> DataFrame:
                     found.setdefault(name, []).append(value)
             found = {name: np.concatenate(found.pop(name)) for name in list(found)}
             coded = pa.array(found.pop("pairs")).dictionary_encode()
-            links = coded.indices.to_numpy(zero_copy_only=False)
-            row = {"doc_id": part.column("doc_id"), **{name: pa.array(value) for name, value in found.items()}, "links": coded.indices.cast(pa.int32()),
-                   "pairs": coded.dictionary, "n": pa.array(np.bincount(links, minlength=len(coded.dictionary)))}
-            yield pa.RecordBatch.from_arrays([pa.array([int.from_bytes(os.urandom(7), "big")], pa.int64()),
-                                              *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in row.values())], names=["chunk", *row])
-
-    counts = ", ".join(f"{c} array<long>" for c in ("n_a", "n_b", "n_groups", "n_links"))
-    schema = (f"chunk long, doc_id array<{column_type(docs, 'doc_id')}>, {counts}, groups_sha256 array<string>, links array<int>, "
-              "pairs array<long>, n array<long>")
+            number = np.full(part.num_rows, int.from_bytes(os.urandom(7), "big"))
+            links = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(found["n_links"])]), pa.int32()), coded.indices.cast(pa.int32()))
+            first = lambda values: pa.ListArray.from_arrays(pa.array(np.minimum(np.arange(part.num_rows + 1), 1) * len(values), pa.int32()), values)
+            row = {"chunk": pa.array(number, pa.int64()), "doc_id": part.column("doc_id"), **{name: pa.array(value) for name, value in found.items()},
+                   "links": links, "pairs": first(coded.dictionary),
+                   "n": first(pa.array(np.bincount(coded.indices.to_numpy(zero_copy_only=False), minlength=len(coded.dictionary))))}
+            yield pa.RecordBatch.from_arrays(list(row.values()), names=list(row))
+
+    schema = (f"chunk long, doc_id {column_type(docs, 'doc_id')}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+              "links array<int>, pairs array<long>, n array<long>")
     return docs.select("doc_id", text_of(docs).alias("text")).mapInArrow(run, schema)
 
 
@@ -230,14 +231,13 @@ def aligned(docs: DataFrame, a: Vocabulary, b: Pieces) -> DataFrame:
     back = sent.select("chunk", "place", "pair").join(ranked, "pair").select("chunk", "place", "n", "best")
 
     def total(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-        row = {name: chunk[name].chunk(0).flatten() for name in chunk.column_names if name != "home"}
-        place, links = counts["place"].to_numpy(), row.pop("links").to_numpy()
-        at = np.concatenate([[0], np.cumsum(row["n_links"].to_numpy())])
+        place, links = counts["place"].to_numpy(), pc.list_flatten(chunk["links"]).to_numpy()
+        at = np.concatenate([[0], np.cumsum(chunk["n_links"].to_numpy())])
         for name, source in (("n_best", "best"), ("count_sum", "n")):
             value = np.zeros(len(place), np.int64)
             value[place] = counts[source].to_numpy()
-            row[name] = pa.array(sums(value[links], at))
-        return pa.table(row)
+            chunk = chunk.append_column(name, pa.array(sums(value[links], at)))
+        return chunk.drop_columns(["home", "links"])
 
     schema = f"doc_id {column_type(docs, 'doc_id')}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long"
     documents = cut.select(F.col("chunk").alias("home"), "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links")
