@@ -31,6 +31,10 @@ def _text(value: Column) -> Column:
     return _typed(value, "^STRING$", "string")
 
 
+def _number(value: Column) -> Column:
+    return _typed(value, "^(BIGINT|DECIMAL|DOUBLE|FLOAT)", "double")
+
+
 def post_fields(text: Column) -> Column:
     """The post in a JSON object: a struct of id, timestamp, hashtags and coordinates.
 
@@ -42,11 +46,11 @@ def post_fields(text: Column) -> Column:
             _text(F.try_variant_get(e, "$.tag", "variant")).alias("tag"),
             _text(F.try_variant_get(e, "$.key", "variant")).alias("key")))
         return F.struct(
-            _text(post["id"]).alias("id"), post["timestamp"].alias("timestamp"),
+            _text(post["id"]).alias("id"), _number(post["timestamp"]).alias("timestamp"),
             F.transform(post["hashtags"], tag).alias("hashtags"),
-            F.transform(post["coordinates"], lambda e: _typed(e, "^(BIGINT|DECIMAL|DOUBLE|FLOAT)", "double")).alias("coordinates"))
+            F.transform(post["coordinates"], _number).alias("coordinates"))
 
-    raw = F.from_json(text, "id variant, timestamp double, hashtags array<variant>, coordinates array<variant>")
+    raw = F.from_json(text, "id variant, timestamp variant, hashtags array<variant>, coordinates array<variant>")
     # Held in a one-element list, so that the text is parsed once for all fields.
     return F.transform(F.array(raw), read)[0]
 

@@ -7,6 +7,8 @@ shuffle) except removing redelivered messages.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,7 +94,7 @@ def has_field(messages: DataFrame, field: str = "venue") -> DataFrame:
     text = utf8_text(F.col("data"))
     staged = messages.select("message_id", once(text).alias("_text"))
     keys = F.json_object_keys(F.col("_text"))
-    kept = staged.where(F.coalesce(F.array_contains(keys, F.lit(field)), F.lit(False)))
+    kept = staged.where(is_json_object(F.col("_text")) & F.coalesce(F.array_contains(keys, F.lit(field)), F.lit(False)))
     value = F.get_json_object(F.col("_text"), f"$['{field}']")
     return kept.select("message_id", value.isNull().alias(f"{field}_is_null"))
 
@@ -138,11 +140,12 @@ def unwrap_push(requests: DataFrame) -> DataFrame:
         "reject_reason")
 
 
-def push_points(requests: DataFrame) -> DataFrame:
+def push_points(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Map intake: located points of push bodies, ``no_coordinates`` for the unlocated.
 
     ``ts`` is the post time in whole seconds when present, else the arrival
     time; ``lon`` and ``lat`` are the first two coordinates, unchanged; further ones, such as an altitude, are ignored.
+    ``keep`` names further fields of the post to return.
     """
     posts = unwrap_push(requests)
     coords = F.col("coordinates")
@@ -157,7 +160,7 @@ def push_points(requests: DataFrame) -> DataFrame:
         F.when(good, ts).alias("ts"),
         F.when(good, coords[0]).alias("lon"),
         F.when(good, coords[1]).alias("lat"),
-        "reject_reason")
+        "reject_reason", *keep)
 
 
 def decode_envelopes(results: DataFrame) -> DataFrame:
@@ -207,14 +210,14 @@ def doc_id(prefix: str, window_end: Column) -> Column:
 def envelope_rows(category: str, start: Column, end: Column, *, batch: Column | None = None,
                   snapshot: Column | None = None, events: Column | None = None,
                   collection: Column | None = None) -> list[Column]:
-    """Flat envelope columns: window labels, end as epoch seconds, and the payload."""
+    """Flat envelope columns: window labels, the window's last millisecond in epoch seconds, and the payload."""
     null_long = F.lit(None).cast("long")
     return [
         F.lit(category).alias("category"),
         label(start).alias("window_start"),
         label(end).alias("window_end"),
         (batch if batch is not None else F.lit(None).cast("int")).alias("batch"),
-        epoch_seconds(end).alias("timestamp"),
+        ((F.unix_millis(end) - 1).cast("double") / 1000).alias("timestamp"),
         (snapshot if snapshot is not None else null_long).alias("snapshot"),
         (events if events is not None else null_long).alias("events"),
         (collection if collection is not None

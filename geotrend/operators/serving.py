@@ -45,29 +45,41 @@ def latest_elements(df: DataFrame, identity: list[str]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def activity_table(events: DataFrame) -> DataFrame:
-    """Fold decoded GLOBAL_EVENTS messages (each message id once) into the activity table."""
-    msgs = events.withColumn("doc_id", doc_id("snap_", F.col("output.window.end")))
-    latest = F.struct(F.col("publish_time").alias("p"), F.col("seq").alias("s"))
-    return (msgs.groupBy("doc_id")
-            .agg(F.max_by("output.window.start", latest).alias("window_start"),
-                 F.max_by("output.window.end", latest).alias("window_end"),
-                 F.sum(F.coalesce(F.col("output.snapshot"), F.lit(0))).alias("events")))
+def snapshots(events: DataFrame) -> DataFrame:
+    """Decoded GLOBAL_EVENTS messages as rows of the activity table."""
+    return events.select(doc_id("snap_", F.col("output.window.end")).alias("doc_id"), F.col("output.window.start").alias("window_start"),
+                         F.col("output.window.end").alias("window_end"), "publish_time", "seq",
+                         F.coalesce(F.col("output.snapshot"), F.lit(0)).cast("long").alias("events"))
+
+
+def activity_table(rows: DataFrame) -> DataFrame:
+    """Fold new (``fresh``) and stored rows of the activity table: sums per window, labels as last reported."""
+    last = ["window_start", "window_end", "publish_time", "seq"]
+    order = F.struct("publish_time", "seq")
+    return (rows.groupBy("doc_id")
+            .agg(F.max_by(F.struct(*last), order).alias("last"), F.sum("events").alias("events"), F.bool_or("fresh").alias("fresh"))
+            .select("doc_id", *[F.col("last")[c].alias(c) for c in last], "events", "fresh"))
 
 
 def _with_day_doc(daily: DataFrame) -> DataFrame:
     return daily.withColumn("doc_id", doc_id("day_", F.col("output.window.end")))
 
 
-def daily_totals_table(daily: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per-day totals of decoded DAILY_HASHTAGS messages and of the latest element per (key, tag)."""
-    totals = (_with_day_doc(daily).groupBy("doc_id")
-              .agg(F.max("output.window.end").alias("window_end"),
-                   F.sum(F.coalesce(F.col("output.events"), F.lit(0))).alias("processed_events")))
+def reported_events(daily: DataFrame) -> DataFrame:
+    """Decoded DAILY_HASHTAGS messages as rows of the daily totals, without their occurrences."""
+    return _with_day_doc(daily).select("doc_id", F.col("output.window.end").alias("window_end"),
+                                       F.coalesce(F.col("output.events"), F.lit(0)).cast("long").alias("processed_events"),
+                                       F.lit(0).cast("long").alias("occurrences"))
+
+
+def daily_totals_table(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per-day totals of new (``fresh``) and stored rows, and of the latest element per (key, tag)."""
+    totals = rows.groupBy("doc_id").agg(F.max("window_end").alias("window_end"), F.sum("processed_events").alias("processed_events"),
+                                        F.bool_or("fresh").alias("fresh"))
     scores = latest.groupBy(F.col("doc_id").alias("scored")).agg(F.sum("score").alias("occurrences"))
     return (totals.join(scores, F.col("doc_id").eqNullSafe(F.col("scored")), "left")
             .select("doc_id", "window_end", "processed_events",
-                    F.coalesce(F.col("occurrences"), F.lit(0)).cast("long").alias("occurrences")))
+                    F.coalesce(F.col("occurrences"), F.lit(0)).cast("long").alias("occurrences"), "fresh"))
 
 
 def trend_winner(trends: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ redelivered statuses, which shuffles once by post id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,24 +107,25 @@ def with_post_fields(statuses: DataFrame) -> DataFrame:
     return with_keys.withColumn("hashtags", tags).drop("_texts", "_keys")
 
 
-def located_statuses(statuses: DataFrame, box=None) -> DataFrame:
+def located_statuses(statuses: DataFrame, box=None, keep: Sequence[str] = ()) -> DataFrame:
     """Statuses with two coordinates and a readable post time ``ts``, each id once.
 
-    With ``box``, only points inside it are kept, before repeats are removed.
+    With ``box``, only points inside it are kept, before repeats are removed.  ``keep`` names
+    further columns to carry along.
     """
-    keep = has_point()
+    usable = has_point()
     if box is not None:
-        keep = keep & in_box(point_lon(), point_lat(), box)
-    kept = (statuses.select("id", "entities", "coordinates", "ingested_at", "text",
+        usable = usable & in_box(point_lon(), point_lat(), box)
+    kept = (statuses.select("id", "entities", "coordinates", "ingested_at", "text", *keep,
                             parse_feed_time(F.col("created_at")).alias("ts"))
-            .where(keep & F.col("ts").isNotNull()))
+            .where(usable & F.col("ts").isNotNull()))
     return first_arrivals(kept)
 
 
-def post_rows(statuses: DataFrame, box=None) -> DataFrame:
-    """Internal post form: id, ts, lon, lat, hashtags, ingested_at (located, deduplicated)."""
-    posts = with_post_fields(located_statuses(statuses, box))
-    return posts.select("id", "ts", "lon", "lat", "hashtags", utc(F.col("ingested_at")).alias("ingested_at"))
+def post_rows(statuses: DataFrame, box=None, keep: Sequence[str] = ()) -> DataFrame:
+    """Internal post form: id, ts, lon, lat, hashtags, ingested_at and ``keep`` (located, deduplicated)."""
+    posts = with_post_fields(located_statuses(statuses, box, keep))
+    return posts.select("id", "ts", "lon", "lat", "hashtags", utc(F.col("ingested_at")).alias("ingested_at"), *keep)
 
 
 def clean_posts(statuses: DataFrame, box=None) -> DataFrame:

@@ -1,16 +1,13 @@
 """Keyed serving tables in a stored folder, merged batch by batch.
 
 :func:`merge` folds one batch of output-topic messages into four tables: activity per 5-minute
-window, daily totals, daily hashtags per key, and the current trends.  Every batch has a version
-number.  It logs its decoded messages (rejected ones under ``route=reject``), writes the days it
-touched as new versions next to the old ones, and last of all commits the version.  Readers see
-committed versions only, and a batch reads nothing but versions before its own.  So the four
-tables change together, a crash at any point leaves them as they were, and repeating a batch
-gives the same rows.
-
-Sums count each message once, over the log's small columns; the latest elements merge with the
-stored ones, since "latest" is a maximum.  Results without a window end share one document
-without an id.
+window, daily totals, daily hashtags per key, and the current trends.  The tables live in a
+:class:`~geotrend.operators.ledger.Ledger`: a batch writes only the rows it changes and commits them
+together, so a crash leaves all tables as they were, and repeating a batch changes nothing.
+
+Every message id counts once.  Its decoded message is kept (rejected ones with their reason), and
+later copies are found among the messages of the same day.  Results without a window end share one
+document without an id.
 """
 
 from __future__ import annotations
@@ -19,51 +16,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrend.operators import messages, serving
+from geotrend.operators.ledger import Ledger, Table
 from geotrend.schemas import RESULT_OUTPUT
 
 _OUTPUT = RESULT_OUTPUT.simpleString()
-_VERSION = ", day string, version long"
 _ELEMENT = "doc_id string, publish_time timestamp, seq long, key string, tag string, score long"
-SCHEMAS = {
-    "log": f"message_id string, seq long, publish_time timestamp, reject_reason string, output {_OUTPUT}, route string",
-    "events": "doc_id string, window_start string, window_end string, events long",
-    "daily": "doc_id string, window_end string, processed_events long, occurrences long",
-    "daily_hashtags": _ELEMENT,
-    "latest_by_tag": _ELEMENT,
-    "trends": f"message_id string, seq long, publish_time timestamp, output {_OUTPUT}",
+TABLES = {
+    "messages": Table(f"message_id string, seq long, publish_time timestamp, reject_reason string, output {_OUTPUT}, route string"),
+    "events": Table("doc_id string, window_start string, window_end string, publish_time timestamp, seq long, events long", ("doc_id",)),
+    "daily": Table("doc_id string, window_end string, processed_events long, occurrences long", ("doc_id",)),
+    "daily_hashtags": Table(_ELEMENT, ("doc_id", "key")),
+    "latest_by_tag": Table(_ELEMENT, ("doc_id", "key", "tag")),
+    # One row, whatever its message.
+    "trends": Table(f"slot int, message_id string, seq long, publish_time timestamp, output {_OUTPUT}", ("slot",)),
 }
 
 
 def _day(text: Column) -> Column:
     """The day (yyyyMMdd) in a window end or a document id; ``none`` without one."""
-    return F.coalesce(F.regexp_extract(F.regexp_replace(text, "[^0-9]", ""), r"^\d{8}", 0), F.lit("none"))
-
-
-def _write(rows: DataFrame, out: str, name: str, version: int, *parts: str) -> None:
-    rows.write.mode("overwrite").partitionBy(*parts, "day").parquet(f"{out}/{name}/version={version}")
-
-
-def _versions(spark: SparkSession, out: str, name: str, before: int) -> DataFrame:
-    """All rows of a table written by versions under ``before``."""
-    spark.createDataFrame([], "version long").write.mode("ignore").parquet(f"{out}/{name}")
-    return spark.read.schema(SCHEMAS[name] + _VERSION).parquet(f"{out}/{name}").where(F.col("version") < before)
-
-
-def _current(spark: SparkSession, out: str, name: str, before: int, days: list[str] | None = None) -> DataFrame:
-    """Each day's rows as its newest version under ``before`` has them."""
-    rows = _versions(spark, out, name, before)
-    if days is not None:
-        rows = rows.where(F.col("day").isin(days))
-    # One short text for each stored day; both columns are partitions, so no other version is read.
-    newest = [f"{r['day']}/{r['version']}" for r in rows.groupBy("day").agg(F.max("version").alias("version")).collect()]
-    return rows.where(F.concat_ws("/", "day", "version").isin(newest)).drop("day", "version")
+    return F.coalesce(F.nullif(F.regexp_extract(F.regexp_replace(text, "[^0-9]", ""), r"^\d{8}", 0), F.lit("")), F.lit("none"))
 
 
 def next_version(spark: SparkSession, out: str) -> int:
     """The version after the last committed one, from 0."""
-    spark.createDataFrame([], "version long").write.mode("ignore").parquet(f"{out}/commits")
-    last = spark.read.schema("version long").parquet(f"{out}/commits").agg(F.max("version")).first()[0]
-    return 0 if last is None else last + 1
+    return Ledger(spark, out, TABLES).version
 
 
 def merge(results: DataFrame, out: str, version: int | None = None,
@@ -72,60 +48,61 @@ def merge(results: DataFrame, out: str, version: int | None = None,
 
     A stream passes its batch id as ``version``; other callers leave it out.
     """
-    spark = results.sparkSession
-    following = next_version(spark, out)
-    version = following if version is None else version
-    if version < following:
+    ledger = Ledger(results.sparkSession, out, TABLES)
+    version = ledger.version if version is None else version
+    if version < ledger.version:
         return
     decoded = messages.decode_envelopes(results).where(F.col("route").isin(["reject", *categories]))
-    _write(decoded.withColumn("day", _day(F.col("output.window.end"))), out, "log", version, "route")
-    log = _versions(spark, out, "log", version + 1)
-    batch = log.where(F.col("version") == version)
-    touched: dict[str, list[str]] = {}
-    # Three categories times the days of one batch.
-    for r in batch.select("route", "day").distinct().collect():
-        touched.setdefault(r["route"], []).append(r["day"])
-
-    def once(route: str) -> DataFrame:
-        return log.where((F.col("route") == route) & F.col("day").isin(touched[route])).dropDuplicates(["message_id"])
-
-    if "GLOBAL_EVENTS" in touched:
-        table = serving.activity_table(once("GLOBAL_EVENTS"))
-        _write(table.withColumn("day", _day(F.col("doc_id"))), out, "events", version)
-    if "DAILY_HASHTAGS" in touched:
-        days = touched["DAILY_HASHTAGS"]
-        fresh = serving.elements(batch.where(F.col("route") == "DAILY_HASHTAGS")).where(F.col("key").isNotNull())
-        for name, rows, identity in (("latest_by_tag", fresh.where(F.col("score").isNotNull()), ["doc_id", "key", "tag"]),
-                                     ("daily_hashtags", fresh, ["doc_id", "key"])):
-            merged = serving.latest_elements(rows.unionByName(_current(spark, out, name, version, days)), identity)
-            _write(merged.withColumn("day", _day(F.col("doc_id"))), out, name, version)
-        totals = serving.daily_totals_table(once("DAILY_HASHTAGS"), _current(spark, out, "latest_by_tag", version + 1, days))
-        _write(totals.withColumn("day", _day(F.col("doc_id"))), out, "daily", version)
-    if "TRENDING_HASHTAGS" in touched:
-        fresh = batch.where(F.col("route") == "TRENDING_HASHTAGS").select("message_id", "seq", "publish_time", "output")
-        winner = serving.trend_winner(fresh.unionByName(_current(spark, out, "trends", version)))
-        _write(winner.withColumn("day", F.lit("current")), out, "trends", version)
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{out}/commits")
+    ledger.write("messages", decoded.withColumn("part", _day(F.col("output.window.end"))), version)
+    days = ledger.touched("messages")
+    batch = ledger.fresh("messages", "message_id", version)
+
+    def pool(name: str, rows: DataFrame) -> DataFrame:
+        """New rows of a table beside the stored ones of the same days."""
+        stored = ledger.current(name, days)
+        return rows.withColumn("fresh", F.lit(True)).unionByName(stored.drop("part").withColumn("fresh", F.lit(False)))
+
+    def write(name: str, rows: DataFrame) -> None:
+        ledger.write(name, rows.where("fresh").drop("fresh").withColumn("part", _day(F.col("doc_id"))), version)
+
+    if "GLOBAL_EVENTS" in categories:
+        write("events", serving.activity_table(pool("events", serving.snapshots(batch.where("route = 'GLOBAL_EVENTS'")))))
+    if "DAILY_HASHTAGS" in categories:
+        daily = batch.where("route = 'DAILY_HASHTAGS'")
+        fresh = serving.elements(daily).where("key is not null")
+        for name, rows in (("latest_by_tag", fresh.where("score is not null")), ("daily_hashtags", fresh)):
+            write(name, serving.latest_elements(pool(name, rows), list(TABLES[name].keys)))
+        write("daily", serving.daily_totals_table(pool("daily", serving.reported_events(daily)), ledger.current("latest_by_tag", days)))
+    if "TRENDING_HASHTAGS" in categories:
+        trends = batch.where("route = 'TRENDING_HASHTAGS'").select(F.lit(0).alias("slot"), "message_id", "seq", "publish_time", "output")
+        stored = ledger.current("trends").drop("part").withColumn("fresh", F.lit(False))
+        winner = serving.trend_winner(trends.withColumn("fresh", F.lit(True)).unionByName(stored))
+        ledger.write("trends", winner.where("fresh").drop("fresh").withColumn("part", F.lit("current")), version)
+    ledger.commit(version)
+
+
+def _table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    return Ledger(spark, out, TABLES).current(name)
 
 
 def activity(spark: SparkSession, out: str) -> DataFrame:
     """``doc_id, window_start, window_end, events`` per 5-minute window."""
-    return _current(spark, out, "events", next_version(spark, out))
+    return _table(spark, out, "events").select("doc_id", "window_start", "window_end", "events")
 
 
 def daily_totals(spark: SparkSession, out: str) -> DataFrame:
     """``doc_id, window_end, processed_events, occurrences`` per day."""
-    return _current(spark, out, "daily", next_version(spark, out))
+    return _table(spark, out, "daily").select("doc_id", "window_end", "processed_events", "occurrences")
 
 
 def daily_hashtags(spark: SparkSession, out: str) -> DataFrame:
     """``doc_id, key, tag, score``: the latest element per day document and key."""
-    return _current(spark, out, "daily_hashtags", next_version(spark, out)).select("doc_id", "key", "tag", "score")
+    return _table(spark, out, "daily_hashtags").select("doc_id", "key", "tag", "score")
 
 
 def current_trends(spark: SparkSession, out: str) -> DataFrame:
     """The single current-trends row: the list of the latest window."""
-    return serving.current_trends_row(_current(spark, out, "trends", next_version(spark, out)))
+    return serving.current_trends_row(_table(spark, out, "trends"))
 
 
 def all_tables(spark: SparkSession, out: str) -> DataFrame:

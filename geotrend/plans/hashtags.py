@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrend.operators import counts, panes, topk
+from geotrend.operators import counts, lateness, panes, topk, usage
+from geotrend.operators.ledger import Ledger
 from geotrend.operators.statuses import in_box, occurrences, post_rows
-from geotrend.plans.common import table
+from geotrend.plans.common import run_dir, table, write_parquet
 
 
 def _occ(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,3 +120,36 @@ def hashtag_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Where and when each hashtag key was first used, with its spelling there and its total uses."""
     posts = post_rows(table(spark, folder, "statuses"))
     return counts.first_seen(posts.where(in_box(F.col("lon"), F.col("lat"))))
+
+
+def _world_posts(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
+    posts = post_rows(table(spark, folder, "statuses"), keep=keep)
+    return posts.where(in_box(F.col("lon"), F.col("lat")))
+
+
+def hashtag_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and key: occurrences, distinct authors, and the busiest author's share."""
+    return usage.reach(_world_posts(spark, folder, "user_id"))
+
+
+def related_hashtags(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """For every key, the ``n`` others whose posts overlap most with its own."""
+    return usage.related(_world_posts(spark, folder), n)
+
+
+def daily_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Which past daily counts change on each arrival day, from what to what.
+
+    Occurrences are counted by arrival day and post day once; the arrival days then go into the
+    stored daily counts one after another.
+    """
+    out = run_dir(spark, "daily_restatements")
+    each = _world_posts(spark, folder).select(F.to_date("ingested_at").alias("arrival_day"), F.to_date("ts").alias("day"), F.explode("hashtags").alias("h"))
+    arrived = write_parquet(each.groupBy("arrival_day", "day", "h.key", "h.tag").agg(F.count("*").alias("n")), f"{out}/arrived", ["arrival_day"])
+    calendar: dict = {}
+    # At most one row for each pair of days.
+    for r in arrived.select("arrival_day", "day").distinct().collect():
+        calendar.setdefault(r["arrival_day"], []).append(r["day"])
+    for arrival_day, days in sorted(calendar.items()):
+        lateness.restate(spark, arrived.where(F.col("arrival_day") == F.lit(arrival_day)).drop("arrival_day"), arrival_day, days, f"{out}/counts")
+    return Ledger(spark, f"{out}/counts", lateness.RESTATED).current("restatements").drop("part")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotrend.operators import counts, messages, topk
+from geotrend.plans import outbox
 from geotrend.plans.topic import ROW_COLUMNS
 from geotrend.sources.tables import read_table_stream
 from geotrend.streaming.panes import pane_stream
@@ -22,6 +23,15 @@ from geotrend.streaming.sinks import create_empty, overwrite_partitions, run_ava
 
 LATENESS = "10 minutes"
 
+LOG = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("score", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 TOP_TABLE = T.StructType([
     T.StructField("rank", T.IntegerType()),
     T.StructField("key", T.StringType()),
@@ -46,6 +56,7 @@ def _log_batch(batch: DataFrame, batch_id: int, log: str, partition_by: list[str
 
 def count_stream(spark: SparkSession, landing: str, out: str, duration: str = counts.ACTIVITY) -> None:
     """Run the counting stream: changed counts per micro-batch go to ``out/log``."""
+    create_empty(spark, f"{out}/log", LOG, ["batch_id"])
     topic = read_table_stream(spark, landing, "topic_messages")
     per_window = counts.windowed_hashtag_counts(stream_occurrences(topic), duration)
     writer = (per_window.writeStream.outputMode("update")
@@ -61,7 +72,7 @@ def latest_counts(log: DataFrame, keys: list[str]) -> DataFrame:
 
 def rolled_up_results(spark: SparkSession, out: str, top: int = 5) -> DataFrame:
     """Final daily, activity and trending rows from the five-minute count log."""
-    five = latest_counts(spark.read.parquet(f"{out}/log"), ["window_start", "key", "tag"])
+    five = latest_counts(spark.read.schema(LOG).parquet(f"{out}/log"), ["window_start", "key", "tag"])
     null_int, null_str = F.lit(None).cast("int"), F.lit(None).cast("string")
 
     def roll(duration: str) -> DataFrame:
@@ -127,6 +138,17 @@ def trending_stream(spark: SparkSession, landing: str, out: str, top: int = 5) -
     run_available(writer, f"{out}/_checkpoint")
 
 
+def results_stream(spark: SparkSession, landing: str, out: str) -> None:
+    """Publish changed results of open windows to the output topic under ``out``, batch by batch.
+
+    The stream removes repeats and what lies behind the watermark; the counts live in the outbox, so
+    the occurrences of a window are combined per task before they meet.
+    """
+    occ = stream_occurrences(read_table_stream(spark, landing, "topic_messages"))
+    writer = occ.writeStream.foreachBatch(lambda df, batch_id: outbox.publish(df, out, batch_id))
+    run_available(writer, f"{out}/_checkpoint")
+
+
 def panes_to_sink(spark: SparkSession, landing: str, out: str, duration: str, keys: list[str], every: int,
                   accumulate: bool, value: str) -> None:
     """Emit count-triggered panes of the input topic's occurrences to an exactly-once Parquet sink."""

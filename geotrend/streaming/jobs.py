@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrend.operators.store import all_tables
+from geotrend.plans.outbox import published_results
 from geotrend.session import new_run_dir, use_utc
 from geotrend.sources.tables import read_table
 from geotrend.streaming import analytics, ingest, maps, store
@@ -55,6 +56,12 @@ def hashtag_analytics_stream(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rolled_up_results(spark, out)
 
 
+def results_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytics job publishing to the output topic while windows are open; all results it published."""
+    out = backfill(spark, folder, "topic_messages", "publish_time", "results_topic_stream", analytics.results_stream, parts=4)
+    return published_results(spark, out)
+
+
 def live_trending(spark: SparkSession, folder: str) -> DataFrame:
     """Top five per 30-minute window, re-ranked as counts grow."""
     out = backfill(spark, folder, "topic_messages", "publish_time", "live_trending", analytics.trending_stream)
@@ -76,7 +83,7 @@ def refresh_clusters(spark: SparkSession, folder: str) -> DataFrame:
         maps.refresh_stream(s, landing, out, viewports)
 
     out = backfill(spark, folder, "push_requests", "received_at", "refresh_clusters", run, parts=4)
-    views = spark.read.parquet(f"{out}/views")
+    views = spark.read.schema(maps.VIEWS).parquet(f"{out}/views")
     last = views.agg(F.max("batch_id")).first()[0]
     return (views.where(F.col("batch_id") == last)
             .select("request_id", "cluster_id", "lon", "lat", "point_count", F.col("batch_id").alias("refresh")))

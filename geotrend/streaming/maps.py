@@ -30,6 +30,15 @@ SNAPSHOT = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+VIEWS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("cluster_id", T.LongType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("point_count", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
 
 def fold_newest(snapshot: DataFrame, arrivals: DataFrame, limit: int) -> DataFrame:
     """Newest ``limit`` points of the last snapshot plus new arrivals, one per message id."""
@@ -77,6 +86,7 @@ def refresh(batch: DataFrame, batch_id: int, out: str, viewports: DataFrame, lim
 def refresh_stream(spark: SparkSession, landing: str, out: str, viewports: DataFrame,
                    limit: int = 100_000, min_new: int = 5) -> None:
     create_empty(spark, f"{out}/snapshot", SNAPSHOT, ["batch_id"])
+    create_empty(spark, f"{out}/views", VIEWS, ["batch_id"])
     stream = read_table_stream(spark, landing, "push_requests")
     writer = stream.writeStream.foreachBatch(lambda df, bid: refresh(df, bid, out, viewports, limit, min_new))
     run_available(writer, f"{out}/_checkpoint")

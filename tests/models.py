@@ -27,7 +27,7 @@ def model_db(folder: str):
 POSTS_SQL = """
 CREATE TEMP TABLE posts AS
 WITH kept AS (
-    SELECT id, entities, ingested_at, text,
+    SELECT id, user_id, entities, ingested_at, text,
            coordinates.coordinates[1] AS lon, coordinates.coordinates[2] AS lat,
            try_strptime(created_at, '%a %b %d %H:%M:%S +0000 %Y') AS ts
     FROM statuses
@@ -38,7 +38,7 @@ WITH kept AS (
                    FROM kept WHERE ts IS NOT NULL)
     WHERE rn = 1
 )
-SELECT id, ts, lon, lat, entities FROM first;
+SELECT id, user_id, ingested_at, ts, lon, lat, entities FROM first;
 
 CREATE TEMP TABLE entity AS
 SELECT id, idx, h.text AS tag, plain_key(h.text) AS key
@@ -122,4 +122,23 @@ MODELS = {
         WITH c AS (SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS w, count(*) AS t FROM occ GROUP BY ALL)
         SELECT w, CAST(i AS INTEGER), least(20, t - i * 20)
         FROM (SELECT *, unnest(range(0, CAST(ceil(t / 20) AS BIGINT))) AS i FROM c)""",
+    "hashtag_reach": """
+        WITH by_author AS (SELECT CAST(o.ts AS DATE) AS day, o.key, p.user_id, count(*) AS n
+                           FROM occ o JOIN posts p ON CAST(p.id AS VARCHAR) = o.id GROUP BY ALL)
+        SELECT day, key, sum(n), count(*), arg_min(user_id, (-n, user_id)), max(n) / sum(n) FROM by_author GROUP BY day, key""",
+    "related_hashtags": """
+        WITH uses AS (SELECT DISTINCT id, key FROM occ),
+        sizes AS (SELECT key, count(*) AS n FROM uses GROUP BY key),
+        pairs AS (SELECT a.key, b.key AS related_key, count(*) AS together
+                  FROM uses a JOIN uses b ON a.id = b.id AND a.key <> b.key GROUP BY ALL),
+        scored AS (SELECT p.*, together / (x.n + y.n - together) AS overlap
+                   FROM pairs p JOIN sizes x ON x.key = p.key JOIN sizes y ON y.key = p.related_key)
+        SELECT key, CAST(rank AS INTEGER), related_key, together, overlap FROM (
+            SELECT *, row_number() OVER (PARTITION BY key ORDER BY overlap DESC, related_key) AS rank FROM scored)
+        WHERE rank <= 5""",
+    "daily_restatements": """
+        WITH days AS (SELECT CAST(p.ingested_at AS DATE) AS arrival_day, CAST(o.ts AS DATE) AS day, o.key, o.tag, count(*) AS n
+                      FROM occ o JOIN posts p ON CAST(p.id AS VARCHAR) = o.id GROUP BY ALL),
+        running AS (SELECT *, sum(n) OVER (PARTITION BY day, key, tag ORDER BY arrival_day) AS new_score FROM days)
+        SELECT arrival_day, day, key, tag, new_score - n, new_score FROM running WHERE arrival_day > day""",
 }

@@ -24,6 +24,9 @@ JOBS = {
     "accumulating_panes": hashtags.accumulating_panes,
     "discarding_panes": hashtags.discarding_panes,
     "hashtag_first_seen": hashtags.hashtag_first_seen,
+    "hashtag_reach": hashtags.hashtag_reach,
+    "related_hashtags": hashtags.related_hashtags,
+    "daily_restatements": hashtags.daily_restatements,
 }
 
 

@@ -6,7 +6,7 @@ import json
 import pytest
 
 from compare import spark_rows
-from geotrend.operators import messages, store
+from geotrend.operators import ledger, messages, store
 from geotrend.schemas import RESULT_MESSAGE, TOPIC_MESSAGE
 
 HOUR = {"start": "2019-07-03 10:00:00", "end": "2019-07-03 10:05:00"}
@@ -52,9 +52,9 @@ def test_batches_merge_and_repeats_change_nothing(spark, tmp_path):
     assert _rows(spark, out) == sorted(WANT, key=str)
 
 
-@pytest.mark.parametrize("writes", [1, 2, 3, 4, 5])
+@pytest.mark.parametrize("writes", [0, 1, 3, 5, 6])
 def test_crash_between_writes_leaves_tables_as_they_were(spark, tmp_path, monkeypatch, writes):
-    out, batches, real = str(tmp_path), _batches(spark), store._write
+    out, batches, real = str(tmp_path), _batches(spark), ledger.Ledger.write
     for version, batch in enumerate(batches[:3]):
         store.merge(batch, out, version)
     before, left = _rows(spark, out), [writes]
@@ -65,11 +65,12 @@ def test_crash_between_writes_leaves_tables_as_they_were(spark, tmp_path, monkey
             raise OSError("made-up crash")
         real(*args)
 
-    monkeypatch.setattr(store, "_write", failing)
+    monkeypatch.setattr(ledger.Ledger, "write", failing)
+    monkeypatch.setattr(ledger.Ledger, "commit", failing)
     with pytest.raises(OSError):
         store.merge(batches[3], out, 3)
     assert _rows(spark, out) == before
-    monkeypatch.setattr(store, "_write", real)
+    monkeypatch.undo()
     store.merge(batches[3], out, 3)
     assert _rows(spark, out) == sorted(WANT, key=str)
 
@@ -89,3 +90,13 @@ def test_output_of_any_type_is_routed(spark):
     batch = _batch(spark, (1, ("GLOBAL_EVENTS", "text")), (2, ("GLOBAL_EVENTS", None)))
     assert spark_rows(messages.route_results(batch).select("message_id", "route")) == spark_rows(
         spark.createDataFrame([("1", "GLOBAL_EVENTS"), ("2", "reject")], "message_id string, route string"))
+
+
+def test_many_versions_are_merged_and_a_day_may_be_missing(spark, tmp_path):
+    for n in range(1, 22):
+        batch = _batch(spark, (n, ("GLOBAL_EVENTS", {"snapshot": n, "window": HOUR})), (30 + n, ("GLOBAL_EVENTS", {"snapshot": 1, "window": {"end": "soon"}})))
+        store.merge(batch, str(tmp_path), categories=["GLOBAL_EVENTS"])
+    got = {(r["doc_id"], r["events"]) for r in store.activity(spark, str(tmp_path)).collect()}
+    assert got == {("snap_20190703100500", sum(range(1, 22))), ("snap_soon", 21)}
+    tables = ledger.Ledger(spark, str(tmp_path), store.TABLES)
+    assert all(len(runs) <= ledger.MERGED_AFTER for runs in tables._live("events", None).values())
