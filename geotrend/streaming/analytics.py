@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geotrend.operators import counts, messages, topk
+from geotrend.operators.ledger import Ledger, Table
 from geotrend.plans import outbox
 from geotrend.plans.topic import ROW_COLUMNS
 from geotrend.sources.tables import read_table_stream
@@ -32,14 +33,8 @@ LOG = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-TOP_TABLE = T.StructType([
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("key", T.StringType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("score", T.LongType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
-])
+#: The leaders of each window, by rank.
+TOP = {"leaders": Table("window_start timestamp, rank int, key string, tag string, score long", ("window_start", "rank"))}
 
 
 def stream_occurrences(topic: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -92,14 +87,9 @@ def rolled_up_results(spark: SparkSession, out: str, top: int = 5) -> DataFrame:
     return daily.unionByName(activity).unionByName(trends).select(*ROW_COLUMNS)
 
 
-def leaders(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """Each window's leaders as the last batch that touched it left them, or the last one under ``before``."""
-    rows = spark.read.schema(TOP_TABLE).parquet(f"{out}/top")
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
-    last = rows.where("rank = 1").groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
-    return (rows.join(last, ["window_start", "batch_id"], "left_semi")
-            .select("window_start", "rank", "key", "tag", "score"))
+def leaders(spark: SparkSession, out: str) -> DataFrame:
+    """Each window's leaders as the last batch that touched it left them."""
+    return Ledger(spark, f"{out}/top", TOP).current("leaders").select("window_start", "rank", "key", "tag", "score")
 
 
 def refresh_top(batch: DataFrame, batch_id: int, out: str, top: int) -> None:
@@ -108,29 +98,30 @@ def refresh_top(batch: DataFrame, batch_id: int, out: str, top: int) -> None:
     Counts only grow, so a window's new leaders are among its previous
     leaders and the keys changed in this batch: any other key is still
     outranked by the previous ``top``.  Re-ranking therefore reads only the
-    stored leaders of the touched windows, never the whole log.  Each batch
-    writes its leaders as rows of its own and reads those of earlier batches,
-    so a batch repeated after a crash finds them whole.
+    stored leaders of the touched days, never the whole log, and a batch
+    repeated after a crash finds them as they were.
     """
     spark = batch.sparkSession
-    changed = batch.select("window_start", "key", "tag", "score").persist()
-    try:
-        _log_batch(changed, batch_id, f"{out}/log", ["batch_id"])
-        # Windows touched by one micro-batch: those still open within the watermark.
-        touched = [r["window_start"] for r in changed.select("window_start").distinct().collect()]
-        if touched:
-            earlier = leaders(spark, out, batch_id).where(F.col("window_start").isin(touched)).drop("rank")
-            kept = earlier.join(changed, ["window_start", "key", "tag"], "left_anti")
-            ranked = topk.top_n_per_group(changed.unionByName(kept), ["window_start"], top)
-            overwrite_partitions(ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "key", "tag", "score",
-                                               F.lit(batch_id).cast("long").alias("batch_id")), f"{out}/top", ["batch_id"])
-    finally:
-        changed.unpersist()
+    ledger = Ledger(spark, f"{out}/top", TOP)
+    if batch_id < ledger.version:
+        return
+    _log_batch(batch.select("window_start", "window_end", "key", "tag", "score"), batch_id, f"{out}/log", ["batch_id"])
+    changed = spark.read.schema(LOG).parquet(f"{out}/log").where(F.col("batch_id") == batch_id).select("window_start", "key", "tag", "score")
+    day = F.date_format("window_start", "yyyyMMdd")
+    # Windows touched by one micro-batch: those still open within the watermark.
+    touched = changed.select("window_start", day.alias("day")).distinct().collect()
+    if touched:
+        earlier = (ledger.current("leaders", {r["day"] for r in touched}).where(F.col("window_start").isin([r["window_start"] for r in touched]))
+                   .select("window_start", "key", "tag", "score"))
+        kept = earlier.join(changed, ["window_start", "key", "tag"], "left_anti")
+        ranked = topk.top_n_per_group(changed.unionByName(kept), ["window_start"], top)
+        ledger.write("leaders", ranked.select("window_start", F.col("rank").cast("int").alias("rank"), "key", "tag", "score", day.alias("part")), batch_id)
+    ledger.commit(batch_id)
 
 
 def trending_stream(spark: SparkSession, landing: str, out: str, top: int = 5) -> None:
     """Live top ``top`` per open 30-minute window, kept in ``out/top``."""
-    create_empty(spark, f"{out}/top", TOP_TABLE, ["batch_id"])
+    create_empty(spark, f"{out}/log", LOG, ["batch_id"])
     topic = read_table_stream(spark, landing, "topic_messages")
     per_window = counts.windowed_hashtag_counts(stream_occurrences(topic), counts.TRENDING)
     writer = (per_window.writeStream.outputMode("update")

@@ -170,22 +170,29 @@ def test_incremental_leaders_equal_a_full_rerank_of_the_log(spark, sample):
     assert g == w, diff(g, w)
 
 
-def test_leaders_survive_a_crash_in_the_middle_of_a_batch(spark, tmp_path):
-    """Counts and the half-written batch are made up."""
+def test_leaders_survive_a_crash_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
+    """Counts are made up."""
     import datetime as dt
 
+    from geotrend.operators.ledger import Ledger
     from geotrend.streaming import analytics
     from geotrend.streaming.sinks import create_empty
 
     out, start = str(tmp_path), dt.datetime(2026, 3, 1)
-    create_empty(spark, f"{out}/top", analytics.TOP_TABLE, ["batch_id"])
+    create_empty(spark, f"{out}/log", analytics.LOG, ["batch_id"])
 
     def counts(*rows):
-        return spark.createDataFrame([(start, k, k, n) for k, n in rows], "window_start timestamp, key string, tag string, score long")
+        return spark.createDataFrame([(start, start, k, k, n) for k, n in rows], "window_start timestamp, window_end timestamp, key string, tag string, score long")
 
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    read = lambda: [(r["rank"], r["key"], r["score"]) for r in analytics.leaders(spark, out).orderBy("rank").collect()]
     analytics.refresh_top(counts(("a", 5), ("b", 3)), 0, out, 2)
-    spark.createDataFrame([(1, "c", "c", 4, start)], "rank int, key string, tag string, score long, window_start timestamp"
-                          ).write.parquet(f"{out}/top/batch_id=1")
+    with monkeypatch.context() as patched:
+        patched.setattr(Ledger, "commit", crash)
+        with pytest.raises(OSError):
+            analytics.refresh_top(counts(("c", 4)), 1, out, 2)
+    assert read() == [(1, "a", 5), (2, "b", 3)]
     analytics.refresh_top(counts(("c", 4)), 1, out, 2)
-    got = [(r["rank"], r["key"], r["score"]) for r in analytics.leaders(spark, out).orderBy("rank").collect()]
-    assert got == [(1, "a", 5), (2, "c", 4)]
+    assert read() == [(1, "a", 5), (2, "c", 4)]
