@@ -7,7 +7,7 @@ daily messages of at most 50 scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotrend.operators import counts, lateness, panes, topk, usage
@@ -153,3 +153,17 @@ def daily_restatements(spark: SparkSession, folder: str) -> DataFrame:
     for arrival_day, days in sorted(calendar.items()):
         lateness.restate(spark, arrived.where(F.col("arrival_day") == F.lit(arrival_day)).drop("arrival_day"), arrival_day, days, f"{out}/counts")
     return Ledger(spark, f"{out}/counts", lateness.RESTATED).current("restatements").drop("part")
+
+
+def breakout_hashtags(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
+    """Per half hour, the keys used most beyond their own past day.
+
+    ``lift`` is a key's use over one plus its mean use per half hour in the 24 hours before.  Uses are
+    counted per half hour first, so a key has at most 48 rows a day, however hot it is.
+    """
+    half_hours = (_occ(spark, folder).groupBy(F.window("ts", counts.TRENDING).start.alias("window_start"), "key").agg(F.count("*").alias("score")))
+    past_day = Window.partitionBy("key").orderBy(F.unix_seconds("window_start")).rangeBetween(-86_400, -1)
+    lifted = half_hours.withColumn("before", F.coalesce(F.sum("score").over(past_day), F.lit(0)))
+    lifted = lifted.withColumn("lift", 48 * F.col("score") / (48 + F.col("before"))).withColumn("rarer", -F.col("score"))
+    return topk.top_n_per_group(lifted, ["window_start"], top, by="lift", ties=("rarer", "key")).select(
+        "window_start", F.col("rank").cast("int").alias("rank"), "key", "score", "before", "lift")

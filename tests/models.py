@@ -141,4 +141,12 @@ MODELS = {
                       FROM occ o JOIN posts p ON CAST(p.id AS VARCHAR) = o.id GROUP BY ALL),
         running AS (SELECT *, sum(n) OVER (PARTITION BY day, key, tag ORDER BY arrival_day) AS new_score FROM days)
         SELECT arrival_day, day, key, tag, new_score - n, new_score FROM running WHERE arrival_day > day""",
+    "breakout_hashtags": """
+        WITH c AS (SELECT time_bucket(INTERVAL 30 MINUTE, ts) AS w, key, count(*) AS score FROM occ GROUP BY ALL),
+        b AS (SELECT c.w, c.key, c.score, coalesce(sum(p.score), 0) AS before
+              FROM c LEFT JOIN c p ON p.key = c.key AND p.w < c.w AND p.w >= c.w - INTERVAL 1 DAY GROUP BY ALL)
+        SELECT w, CAST(rank AS INTEGER), key, score, before, lift FROM (
+            SELECT *, row_number() OVER (PARTITION BY w ORDER BY lift DESC, score DESC, key) AS rank
+            FROM (SELECT *, 48 * score / (48 + before) AS lift FROM b))
+        WHERE rank <= 5""",
 }

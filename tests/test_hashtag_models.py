@@ -26,6 +26,7 @@ JOBS = {
     "hashtag_first_seen": hashtags.hashtag_first_seen,
     "hashtag_reach": hashtags.hashtag_reach,
     "related_hashtags": hashtags.related_hashtags,
+    "breakout_hashtags": hashtags.breakout_hashtags,
     "daily_restatements": hashtags.daily_restatements,
 }
 
