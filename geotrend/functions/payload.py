@@ -35,24 +35,40 @@ def _number(value: Column) -> Column:
     return _typed(value, "^(BIGINT|DECIMAL|DOUBLE|FLOAT)", "double")
 
 
-def post_fields(text: Column) -> Column:
-    """The post in a JSON object: a struct of id, timestamp, hashtags and coordinates.
+def parsed_object(text: Column) -> Column:
+    """One JSON object as a variant, in a list; null for anything else.
+
+    The text is parsed once, within brackets: text after the object breaks the list or adds an
+    element to it.  Callers hold the result with :func:`~geotrend.functions.fence.once`.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<map<string,variant>>")
+
+
+def holds_object(parsed: Column) -> Column:
+    """Whether :func:`parsed_object` found exactly one object."""
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+
+
+def has_value(parsed: Column, name: str) -> Column:
+    """Whether the object of :func:`parsed_object` has a field that is not null."""
+    value = F.try_element_at(F.get(parsed, F.lit(0)), F.lit(name))
+    return F.coalesce(value.isNotNull() & ~F.is_variant_null(value), F.lit(False))
+
+
+def post_fields(parsed: Column) -> Column:
+    """The post in a :func:`parsed_object`: a struct of id, timestamp, hashtags and coordinates.
 
     A field that is missing or of the wrong type is null.  Lists are read element by element,
     so one malformed hashtag or coordinate is null and its neighbours stay.
     """
-    def read(post: Column) -> Column:
-        tag = lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.struct(
-            _text(F.try_variant_get(e, "$.tag", "variant")).alias("tag"),
-            _text(F.try_variant_get(e, "$.key", "variant")).alias("key")))
-        return F.struct(
-            _text(post["id"]).alias("id"), _number(post["timestamp"]).alias("timestamp"),
-            F.transform(post["hashtags"], tag).alias("hashtags"),
-            F.transform(post["coordinates"], _number).alias("coordinates"))
-
-    raw = F.from_json(text, "id variant, timestamp variant, hashtags array<variant>, coordinates array<variant>")
-    # Held in a one-element list, so that the text is parsed once for all fields.
-    return F.transform(F.array(raw), read)[0]
+    field = lambda name: F.try_element_at(F.get(parsed, F.lit(0)), F.lit(name))
+    tag = lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.struct(
+        _text(F.try_variant_get(e, "$.tag", "variant")).alias("tag"),
+        _text(F.try_variant_get(e, "$.key", "variant")).alias("key")))
+    elements = lambda name: F.try_variant_get(field(name), "$", "array<variant>")
+    return F.struct(_text(field("id")).alias("id"), _number(field("timestamp")).alias("timestamp"),
+                    F.transform(elements("hashtags"), tag).alias("hashtags"),
+                    F.transform(elements("coordinates"), _number).alias("coordinates"))
 
 
 def base64_bytes(text: Column) -> Column:

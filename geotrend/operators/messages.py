@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrend.functions.fence import once
-from geotrend.functions.payload import base64_bytes, event_id, is_json_object, post_fields, utf8_text
+from geotrend.functions.payload import base64_bytes, event_id, has_value, holds_object, is_json_object, parsed_object, post_fields, utf8_text
 from geotrend.functions.timefmt import epoch_seconds, label, seconds_to_timestamp, utc
 from geotrend.schemas import ENVELOPE
 
@@ -31,11 +31,12 @@ def read_posts(messages: DataFrame) -> DataFrame:
     text = utf8_text(F.col("data"))
     staged = messages.select("message_id", utc(F.col("publish_time")).alias("publish_time"),
                              event_id(F.col("attributes")).alias("event_id"), once(text).alias("_text"))
+    # Parsed once; the checks and all fields are read from the result.
+    staged = staged.withColumn("_json", once(parsed_object(F.col("_text"))))
     reason = (F.when(F.col("_text").isNull(), F.lit("bad_utf8"))
-              .when(~is_json_object(F.col("_text")), F.lit("bad_json")))
+              .when(~holds_object(F.col("_json")), F.lit("bad_json")))
     staged = staged.withColumn("reject_reason", reason)
-    # Parsed once into one struct column; the fields are read from it.
-    staged = staged.withColumn("_post", once(F.when(F.col("reject_reason").isNull(), post_fields(F.col("_text")))))
+    staged = staged.withColumn("_post", once(F.when(F.col("reject_reason").isNull(), post_fields(F.col("_json")))))
     fields = [F.col("_post")[f].alias(f) for f in ("id", "timestamp", "hashtags", "coordinates")]
     return staged.select("message_id", "publish_time", "event_id", *fields, "reject_reason")
 
@@ -124,15 +125,15 @@ def unwrap_push(requests: DataFrame) -> DataFrame:
     staged = parsed.withColumn("_data", F.col("_msg")["data"])
     staged = staged.withColumn("_raw", once(F.when(F.col("_data").rlike(_BASE64_SHAPE), base64_bytes(F.col("_data")))))
     staged = staged.withColumn("_text", once(utf8_text(F.col("_raw"))))
+    staged = staged.withColumn("_json", once(parsed_object(F.col("_text"))))
     reason = (F.when(~F.col("_is_obj"), F.lit("no_body"))
               .when(F.col("_msg").isNull(), F.lit("no_message"))
               .when(F.col("_data").isNull(), F.lit("no_data"))
               .when(F.col("_raw").isNull(), F.lit("bad_base64"))
               .when(F.col("_text").isNull(), F.lit("bad_utf8"))
-              .when(~is_json_object(F.col("_text")), F.lit("bad_json")))
+              .when(~holds_object(F.col("_json")), F.lit("bad_json")))
     staged = staged.withColumn("reject_reason", reason)
-    # Parsed once into one struct column; the fields are read from it.
-    staged = staged.withColumn("_post", once(F.when(F.col("reject_reason").isNull(), post_fields(F.col("_text")))))
+    staged = staged.withColumn("_post", once(F.when(F.col("reject_reason").isNull(), post_fields(F.col("_json")))))
     return staged.select(
         "request_id", "received_at",
         F.col("_msg")["messageId"].alias("message_id"),
@@ -173,12 +174,12 @@ def decode_envelopes(results: DataFrame) -> DataFrame:
     text = utf8_text(F.col("data"))
     staged = results.select("message_id", "seq", utc(F.col("publish_time")).alias("publish_time"),
                             once(text).alias("_text"))
-    env = F.when(is_json_object(F.col("_text")), F.from_json(F.col("_text"), ENVELOPE))
-    staged = staged.withColumn("_env", once(env))
+    staged = staged.withColumn("_json", once(parsed_object(F.col("_text"))))
+    env = F.when(holds_object(F.col("_json")), F.from_json(F.col("_text"), ENVELOPE))
     # An output of another type than an object is still an output; it has no fields to read.
-    has_output = F.get_json_object(F.col("_text"), "$.output").isNotNull()
+    staged = staged.withColumn("_env", once(env)).withColumn("_has_output", once(has_value(F.col("_json"), "output")))
     cat = F.col("_env.category")
-    well_formed = F.col("_env").isNotNull() & cat.isNotNull() & has_output
+    well_formed = F.col("_env").isNotNull() & cat.isNotNull() & F.col("_has_output")
     reason = (F.when(~F.coalesce(well_formed, F.lit(False)), F.lit("bad_format"))
               .when(~cat.isin(CATEGORIES), F.lit("unknown_category")))
     staged = staged.withColumn("reject_reason", reason)

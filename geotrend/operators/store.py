@@ -54,8 +54,17 @@ def merge(results: DataFrame, out: str, version: int | None = None,
         return
     decoded = messages.decode_envelopes(results).where(F.col("route").isin(["reject", *categories]))
     ledger.write("messages", decoded.withColumn("part", _day(F.col("output.window.end"))), version)
+    batch = ledger.fresh("messages", "message_id", version).persist()  # every table reads it
+    try:
+        _fold(ledger, batch, version, categories)
+    finally:
+        batch.unpersist()
+    ledger.commit(version)
+
+
+def _fold(ledger: Ledger, batch: DataFrame, version: int, categories: list[str]) -> None:
+    """Write the rows of each table that new messages change."""
     days = ledger.touched("messages")
-    batch = ledger.fresh("messages", "message_id", version)
 
     def pool(name: str, rows: DataFrame) -> DataFrame:
         """New rows of a table beside the stored ones of the same days."""
@@ -78,7 +87,6 @@ def merge(results: DataFrame, out: str, version: int | None = None,
         stored = ledger.current("trends").drop("part").withColumn("fresh", F.lit(False))
         winner = serving.trend_winner(trends.withColumn("fresh", F.lit(True)).unionByName(stored))
         ledger.write("trends", winner.where("fresh").drop("fresh").withColumn("part", F.lit("current")), version)
-    ledger.commit(version)
 
 
 def _table(spark: SparkSession, out: str, name: str) -> DataFrame:

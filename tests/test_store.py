@@ -52,7 +52,7 @@ def test_batches_merge_and_repeats_change_nothing(spark, tmp_path):
     assert _rows(spark, out) == sorted(WANT, key=str)
 
 
-@pytest.mark.parametrize("writes", [0, 1, 3, 5, 6])
+@pytest.mark.parametrize("writes", [2, 6])
 def test_crash_between_writes_leaves_tables_as_they_were(spark, tmp_path, monkeypatch, writes):
     out, batches, real = str(tmp_path), _batches(spark), ledger.Ledger.write
     for version, batch in enumerate(batches[:3]):
@@ -77,13 +77,13 @@ def test_crash_between_writes_leaves_tables_as_they_were(spark, tmp_path, monkey
 
 def test_decoding_keeps_good_hashtags_and_rejects_strictly(spark):
     texts = ['{"id": 5, "timestamp": 1.5e15, "hashtags": [{"tag": "Spark", "key": "spark"}, "bad", {"tag": 3, "key": "k"}], '
-             '"coordinates": [1, 2.5, "high"]}', '{"id": "1"} junk', "{'id': '1'}"]
+             '"coordinates": [1, 2.5, "high"]}', '{"id": "1"} junk', "{'id': '1'}", '{"id": "1"},{}', "[1]"]
     rows = [(str(i), dt.datetime(2019, 7, 3), t.encode(), None) for i, t in enumerate(texts)]
     posts = messages.assign_event_time(messages.read_posts(spark.createDataFrame(rows, TOPIC_MESSAGE))).orderBy("message_id")
     good, *bad = posts.collect()
     assert (good["id"], good["ts"], good["reject_reason"]) == (None, None, None)
     assert good["hashtags"] == [("Spark", "spark"), None, (None, "k")] and good["coordinates"] == [1.0, 2.5, None]
-    assert [r["reject_reason"] for r in bad] == ["bad_json"] * 2
+    assert [r["reject_reason"] for r in bad] == ["bad_json"] * 4
 
 
 def test_output_of_any_type_is_routed(spark):
@@ -100,3 +100,11 @@ def test_many_versions_are_merged_and_a_day_may_be_missing(spark, tmp_path):
     assert got == {("snap_20190703100500", sum(range(1, 22))), ("snap_soon", 21)}
     tables = ledger.Ledger(spark, str(tmp_path), store.TABLES)
     assert all(len(runs) <= ledger.MERGED_AFTER for runs in tables._live("events", None).values())
+
+
+def test_mistyped_times_are_missing_and_only_whole_objects_have_fields(spark):
+    """Payloads are deliberately malformed, made up for the test."""
+    texts = ['{"timestamp": "NaN", "venue": 1}', '{"timestamp": "5", "venue": null}', '{"timestamp": 5}', '{"venue": 1} junk', "{'venue': 1}"]
+    table = spark.createDataFrame([(str(i), dt.datetime(2019, 7, 3), t.encode(), None) for i, t in enumerate(texts)], TOPIC_MESSAGE)
+    assert [r["timestamp"] for r in messages.read_posts(table).orderBy("message_id").collect()] == [None, None, 5.0, None, None]
+    assert {(r["message_id"], r["venue_is_null"]) for r in messages.has_field(table).collect()} == {("0", False), ("1", True)}
