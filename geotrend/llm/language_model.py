@@ -2,21 +2,22 @@
 
 A document is its words (A-Z lower-cased), each followed by a space, and one more space.  Its
 bytes are predicted bit by bit.  For every bit several predictors look up how often it was 1
-after the same context: the last 1, 2, 3, 4 or 6 bytes, across words, as often as the training
+after the same context: the last 1, 2, 4, 5 or 6 bytes, across words, as often as the training
 text has them.  Their log-odds are mixed by weights that a gate picks (which bit it is, and the
 longest context that has been seen), learned online by logistic gradient steps; a last table
 corrects the mixed probability by what really followed it.  So every text, unknown words
 included, has a probability, and its total bits per byte follow from the score.
 
 A byte's cost depends only on itself and the six bytes before it.  So every distinct run of seven
-bytes (a gram) is counted and priced once, and its cost goes back to the documents.  Nothing is
-hashed: the counts are exact and grow with the corpus.  Grams are numbers whose highest byte is
-the latest context byte, so the grams of any context are neighbours.  They are dealt to tasks by
-ranges of about equal size, as many as the amount of text asks for.  A short context may lie on
-both sides of a range's edge; these few are counted over the whole corpus and sent to all tasks.
-
-Texts travel in chunks of about 8 MB: a chunk keeps its documents as word numbers, sends its
-distinct grams as one array per range, and gets their costs back in the same order.
+bytes (a gram) is counted and priced once, and its cost goes back to the documents.  The counts
+are exact and grow with the corpus.  Grams are dealt to buckets by a hash of their last four
+context bytes, so a bucket has all that follows its contexts.  Contexts of one and two bytes are
+few whatever the corpus; they are counted over all buckets and sent to all tasks.  Every bucket
+learns weights from its grams; their average, by how often each was used, is the one model that
+prices all text.
+
+Texts travel in compressed chunks of about 8 MB: a chunk sends each bucket its distinct grams and
+words, and gets their costs and counts back in the same order.
 """
 
 from __future__ import annotations
@@ -28,25 +29,32 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrend.llm.tables import column_type, encode_words, sums, text_of, text_slices, written
 
 #: Bytes of context of the predictors.
-ORDERS = (1, 2, 3, 4, 6)
+ORDERS = (1, 2, 4, 5, 6)
 LONGEST = ORDERS[-1]
+#: Contexts up to this length are counted over all buckets: at most 2^24 pairs of context and byte.
+SHARED = 2
+#: Drops all but the last four context bytes of a gram, by which it finds its bucket.
+HOME = np.uint64(24)
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Cells of the correcting table, over log-odds from -8 to 8.
 STEPS = 33
 RATE = 0.2
-#: Grams in one online step, and grams priced at a time.
-BATCH = 20_000
-PRICED = 1 << 18
-#: Bytes of text in a chunk, and for each range of grams.
+#: Online steps over a bucket's grams, however many there are, so that its size does not show in the weights.
+LEARNED = 64
+#: Grams priced at a time, and counted at a time.
+PRICED = 1 << 17
+COUNTED = 1 << 19
+#: Bytes of text in a chunk, and for each bucket of grams.
 CHUNK_BYTES = 8 << 20
-RANGE_BYTES = 8 << 20
-#: One in so many distinct grams, among every eighth byte's of a chunk, is looked at to place the ranges.
-SAMPLED = 250
+BUCKET_BYTES = 16 << 20
 
 
 def grams(words: pa.Array, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,9 +115,10 @@ def bit_counts(entries: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @dataclass
 class Mixer:
-    """What is learned beside the counts: gated weights, and the correcting table as (ones, all)."""
+    """What is learned beside the counts: gated weights, how often each gate was used, and the correcting table as (ones, all)."""
 
     weights: np.ndarray
+    used: np.ndarray
     table: np.ndarray
 
     @classmethod
@@ -117,7 +126,21 @@ class Mixer:
         centre = 1 / (1 + np.exp(-np.linspace(-8, 8, STEPS)))
         table = np.stack([centre, np.ones(STEPS)]) * 20.0
         weights = np.vstack([np.full(len(ORDERS), 0.2), 0.2 + 0.3 * np.eye(len(ORDERS))])  # the longest seen leads
-        return cls(np.tile(weights, (8, 1)), np.repeat(table[:, None], 8, 1))
+        return cls(np.tile(weights, (8, 1)), np.zeros((8 * len(weights), 1)), np.repeat(table[:, None], 8, 1))
+
+    def learned(self) -> np.ndarray:
+        """What was learned since :meth:`fresh`, as numbers that add up over mixers."""
+        return np.concatenate([(self.weights * self.used).ravel(), self.used.ravel(), (self.table - Mixer.fresh().table).ravel()])
+
+    @classmethod
+    def average(cls, total: np.ndarray) -> Mixer:
+        """The mixer of the summed ``learned`` numbers of many; gates that none has used stay fresh."""
+        mixer = cls.fresh()
+        weights, used, table = np.split(total, np.cumsum([mixer.weights.size, mixer.used.size]))
+        mixer.used = used.reshape(mixer.used.shape)
+        mixer.weights = np.where(mixer.used > 0, weights.reshape(mixer.weights.shape) / np.maximum(mixer.used, 1), mixer.weights)
+        mixer.table += table.reshape(mixer.table.shape)
+        return mixer
 
     def mixed(self, i: int, ones: list[np.ndarray], seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Gate, the predictors' log-odds, their mixture's log-odds, and its cell in the table."""
@@ -134,7 +157,9 @@ class Mixer:
         """One online step for bit number ``i`` of grams that occur ``n`` times, each predicted from all other text."""
         gate, odds, total, cell = self.mixed(i, [np.maximum(x - bit, 0) for x in ones], [np.maximum(x - 1, 0) for x in seen])
         wrong = n * (bit - 1 / (1 + np.exp(-total)))
-        share = np.maximum(np.bincount(gate, n, len(self.weights)), 1)
+        share = np.bincount(gate, n, len(self.weights))
+        self.used[:, 0] += share
+        share = np.maximum(share, 1)
         for k in range(len(ORDERS)):
             self.weights[:, k] += RATE * np.bincount(gate, wrong * odds[k], len(self.weights)) / share
         self.table[0, i] += np.bincount(cell, n * bit, STEPS)
@@ -147,155 +172,242 @@ class Mixer:
         return np.log10(np.where(bit > 0, refined, 1 - refined))
 
 
-def prices(whole: np.ndarray, n: np.ndarray, shared: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The log10 probability of each gram's last byte after the others.
+Shared = dict[int, tuple[np.ndarray, np.ndarray]]
 
-    ``whole`` are the distinct grams of a range in order and ``n`` their counts in training;
-    ``shared`` has, by order, the entries and corpus-wide counts of contexts that reach beyond it.
+
+class Counts:
+    """How often each bit of some distinct grams was seen and was 1 after the same context, by predictor.
+
+    ``n`` are the grams' counts in training; ``shared`` has, by order, the entries and corpus-wide
+    counts of contexts that reach beyond these grams.
     """
-    counted = []
-    for order, entries, own, ids in levels(whole, n):
-        if order in shared:
-            wide, total = shared[order]
-            every = np.union1d(entries, wide)
-            place, count = np.searchsorted(every, entries), np.zeros(len(every), np.int64)
-            count[place] = own
-            count[np.searchsorted(every, wide)] = total
-            entries, own, ids = every, count, place[ids]
-        counted.insert(0, (ids, *bit_counts(entries, own)))
-
-    def looked_up(i: int, at: np.ndarray | slice) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-        bit = (whole[at] >> np.uint64(7 - i) & np.uint64(1)).astype(np.float32)
-        return bit, [ones[i][ids[at]] for ids, ones, _ in counted], [seen[i][ids[at]] for ids, _, seen in counted]
 
+    def __init__(self, whole: np.ndarray, n: np.ndarray, shared: Shared) -> None:
+        self.whole, self.orders = whole, []
+        for order, entries, own, ids in levels(whole, n):
+            if order in shared:
+                wide, total = shared[order]
+                every = np.union1d(entries, wide)
+                place, own = np.searchsorted(every, entries), np.zeros(len(every), np.int64)
+                own[np.searchsorted(every, wide)] = total
+                entries, ids = every, place[ids]
+            self.orders.insert(0, (ids, *bit_counts(entries, own)))
+
+    def bit(self, i: int, at: np.ndarray | slice) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """Bit number ``i`` of the grams ``at``, and the predictors' counts of ones and of all."""
+        bit = (self.whole[at] >> np.uint64(7 - i) & np.uint64(1)).astype(np.float32)
+        return bit, [ones[i][ids[at]] for ids, ones, _ in self.orders], [seen[i][ids[at]] for ids, _, seen in self.orders]
+
+
+def spread(whole: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each gram's last four context bytes."""
+    return (whole >> HOME) * MULTIPLIER >> np.uint64(32)
+
+
+def portions(whole: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of about ``COUNTED`` grams at a time; grams with the same last four context bytes stay together."""
+    parts = -(-len(whole) // COUNTED)
+    part = (spread(whole) >> np.uint64(8)) % np.uint64(max(1, parts))  # other bits than the bucket's
+    for i in range(parts):
+        yield np.flatnonzero(part == i)
+
+
+def learn(whole: np.ndarray, n: np.ndarray, shared: Shared) -> Mixer:
+    """A mixer that has seen every gram of the training text once, in random order."""
     mixer = Mixer.fresh()
-    known = np.random.default_rng(0).permutation(np.flatnonzero(n))
-    for start in range(0, len(known), BATCH):
-        at = known[start:start + BATCH]
-        for i in range(8):
-            bit, ones, seen = looked_up(i, at)
-            mixer.learn(i, bit, n[at], ones, seen)
+    rounds = max(1, LEARNED // max(1, -(-len(whole) // COUNTED)))
+    for places in portions(whole):
+        counts, often = Counts(whole[places], n[places], shared), n[places]
+        known = np.random.default_rng(0).permutation(np.flatnonzero(often))
+        for at in np.array_split(known, min(rounds, len(known)) or 1):
+            for i in range(8):
+                bit, ones, seen = counts.bit(i, at)
+                mixer.learn(i, bit, often[at], ones, seen)
+    return mixer
+
+
+def prices(whole: np.ndarray, n: np.ndarray, shared: Shared, mixer: Mixer) -> np.ndarray:
+    """The log10 probability of each gram's last byte after the others; ``whole`` are distinct grams in order."""
     cost = np.zeros(len(whole))
-    for start in range(0, len(whole), PRICED):
-        at = slice(start, start + PRICED)
-        for i in range(8):
-            cost[at] += mixer.cost(i, *looked_up(i, at))
+    for places in portions(whole):
+        counts = Counts(whole[places], n[places], shared)
+        for start in range(0, len(places), PRICED):
+            at = slice(start, start + PRICED)
+            for i in range(8):
+                cost[places[at]] += mixer.cost(i, *counts.bit(i, at))
     return cost
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers byte plane by byte plane, which compresses well when their high bytes are alike."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """Numbers byte plane by byte plane, compressed: their high bytes are mostly alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _chunk_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each chunk's number, distinct grams and their counts in training."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            words, ids, ends, held_out = (batch.column(c)[row].values for c in ("words", "ids", "ends", "held_out"))
-            found, offsets = grams(words, ids.to_numpy(), ends.to_numpy())
-            learns = np.repeat(~held_out.to_numpy(zero_copy_only=False), np.diff(offsets))
-            yield batch.column("chunk")[row].as_py(), *distinct_grams(found, learns)
+def steps(values: np.ndarray) -> np.ndarray:
+    """Differences of neighbours, which are small in sorted numbers; ``cumsum`` undoes it."""
+    return np.diff(values, prepend=values.dtype.type(0))
 
 
-def range_edges(cut: DataFrame) -> np.ndarray:
-    """The first contexts of all ranges but the lowest, from a sample of the chunks' grams."""
-    size = cut.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    ranges = -(-size // RANGE_BYTES)
-    if ranges < 2:
-        return np.zeros(0, np.uint64)
-    sample = cut.select(F.explode("sample").alias("context"))
-    found = sample.approxQuantile("context", [i / ranges for i in range(1, ranges)], 0.1 / ranges)
-    return np.unique(np.array(found).astype(np.uint64))
+def dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts hashes by bucket and leaves each bucket's in place, and the sorted buckets."""
+    bucket = (keys % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order]
 
 
-def shared_counts(cut: DataFrame, edges: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By order: entries and counts of the contexts that an edge cuts, at most one for each edge."""
-    contexts = {o: np.unique(edges >> np.uint64(8 * (LONGEST - o))) for o in ORDERS[:-1]}
+def chunks(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """Documents in chunks: a row holds the documents' ids and their compressed texts; ``size`` is their bytes."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, limit=CHUNK_BYTES):
+            texts = part.column("text")
+            data = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), "")[0].as_buffer()
+            row = {"doc_ids": part.column("doc_id"), "held_out": part.column("held_out"),
+                   "sizes": pc.binary_length(texts).cast(pa.int32())}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int.from_bytes(os.urandom(7), "big")], pa.int64()), pa.array([data.size], pa.int64()),
+                 pa.array([zstandard.compress(data, 3)], pa.binary()),
+                 *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in row.values())],
+                names=["chunk", "size", "texts", *row])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, whole, n in _chunk_grams(batches):
-            for order, entries, own, _ in levels(whole, n):
-                if order < LONGEST:
-                    at = np.isin(entries >> np.uint64(8), contexts[order]) & (own > 0)
-                    yield pa.RecordBatch.from_pydict({"context_bytes": pa.array(np.full(at.sum(), order), pa.int32()),
-                                                      "entry": entries[at].astype(np.int64), "n": own[at]})
-
-    if not len(edges):
-        return {}
-    found = (cut.select("chunk", "words", "ids", "ends", "held_out").mapInArrow(count, "context_bytes int, entry long, n long")
-             .groupBy("context_bytes", "entry").agg(F.sum("n").alias("n")).toArrow())
-    order, entry, n = (found[c].to_numpy() for c in ("context_bytes", "entry", "n"))
-    shared = {}
-    for o in ORDERS[:-1]:
-        at = np.flatnonzero(order == o)
-        at = at[np.argsort(entry[at])]
-        shared[o] = entry[at].astype(np.uint64), n[at]
-    return shared
+    schema = f"chunk long, size long, texts binary, doc_ids array<{column_type(docs, doc_id)}>, held_out array<boolean>, sizes array<int>"
+    return docs.select(docs[doc_id].alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       text_of(docs, text).alias("text")).mapInArrow(run, schema)
 
 
-def gram_costs(cut: DataFrame) -> DataFrame:
-    """For each chunk and range: the costs of the chunk's distinct grams there, in order."""
-    edges = range_edges(cut)
-    shared = cut.sparkSession.sparkContext.broadcast(shared_counts(cut, edges))
+def chunk_words(texts: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Word numbers of a chunk's documents, the documents' offsets, the distinct words, and their hashes.
 
+    The last word is empty and stands for the end of a document.
+    """
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    strings = pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(zstandard.decompress(texts)))
+    ids, offsets, words = encode_words(strings)
+    words = pa.concat_arrays([words, pa.array([""], words.type)])
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
+    return ids, offsets, words, hashes
+
+
+def bucket_counts(cut: DataFrame, buckets: int) -> DataFrame:
+    """One row for each bucket: its distinct grams and their counts in training, and what its chunks get back.
+
+    For each of its ``chunks`` in turn, ``places`` has where the chunk's grams stand among the
+    bucket's, and ``word_n`` the counts of the chunk's words.  ``tokens`` and ``distinct`` are
+    the bucket's words in training.
+    """
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, whole, n in _chunk_grams(batches):
-            bounds = [0, *np.searchsorted(whole, edges << np.uint64(8)), len(whole)]
-            for part, (start, end) in enumerate(zip(bounds, bounds[1:])):
-                if start < end:
-                    yield pa.RecordBatch.from_pydict({
-                        "part": pa.array([part], pa.int32()), "chunk": pa.array([chunk], pa.int64()),
-                        "grams": [packed(whole[start:end])], "n": [packed(n[start:end])]})
-
-    def price(rows: pa.Table) -> pa.Table:
-        sent = [unpacked(data, np.uint64) for data in rows["grams"].to_pylist()]
+        for batch in batches:
+            for row in range(batch.num_rows):
+                learns = ~batch.column("held_out")[row].values.to_numpy(zero_copy_only=False)
+                ids, offsets, words, hashes = chunk_words(batch.column("texts")[row].as_py(), batch.column("sizes")[row].values.to_numpy())
+                often = np.bincount(ids, np.repeat(learns, np.diff(offsets)), len(words)).astype(np.int64)
+                often[-1] = learns.sum()
+                found, bounds = grams(words, ids, offsets[1:])
+                whole, n = distinct_grams(found, np.repeat(learns, np.diff(bounds)))
+                del found
+                keys, place = np.unique(hashes, return_inverse=True)
+                often = np.bincount(place, often, len(keys)).astype(np.int64)
+                gram_order, gram_bucket = dealt(spread(whole), buckets)
+                word_order, word_bucket = dealt(keys, buckets)
+                whole, n, keys, often = whole[gram_order], n[gram_order], keys[word_order], often[word_order]
+                here = np.union1d(gram_bucket, word_bucket)
+                g = np.append(np.searchsorted(gram_bucket, here), len(whole))
+                w = np.append(np.searchsorted(word_bucket, here), len(keys))
+                cut_up = lambda values, ends: [packed(values[a:b]) for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array(here, pa.int32()), "chunk": pa.array(np.repeat(batch.column("chunk")[row].as_py(), len(here)), pa.int64()),
+                    "grams": [packed(steps(whole[a:b])) for a, b in zip(g, g[1:])], "n": cut_up(n, g),
+                    "words": cut_up(keys, w), "word_n": cut_up(often, w)})
+
+    def gathered(rows: pa.Table, keys: str, n: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+        sent = [unpacked(data, np.uint64) for data in rows[keys].to_pylist()]
+        if keys == "grams":
+            sent = [np.cumsum(part, dtype=np.uint64) for part in sent]
+        sizes = [len(part) for part in sent]
         whole, place = np.unique(np.concatenate(sent), return_inverse=True)
-        n = np.bincount(place, np.concatenate([unpacked(data, np.int64) for data in rows["n"].to_pylist()]), len(whole))
-        cost = prices(whole, n.astype(np.int64), shared.value).astype(np.float32)[place]
-        ends = np.cumsum([len(part) for part in sent])
-        return pa.table({"chunk": rows["chunk"], "part": rows["part"],
-                         "costs": [packed(part) for part in np.split(cost, ends[:-1])]})
+        often = np.concatenate([unpacked(data, np.int64) for data in rows[n].to_pylist()])
+        return whole, np.bincount(place, often, len(whole)).astype(np.int64), place, sizes
 
-    return (cut.select("chunk", "words", "ids", "ends", "held_out")
-            .mapInArrow(send, "part int, chunk long, grams binary, n binary")
-            .groupBy("part").applyInArrow(price, "chunk long, part int, costs binary"))
+    def combine(rows: pa.Table) -> pa.Table:
+        _, often, place, word_sizes = gathered(rows, "words", "word_n")
+        word_n, tokens, distinct = packed(often[place]), often.sum(), np.count_nonzero(often)
+        whole, n, place, sizes = gathered(rows, "grams", "n")
+        return pa.table({"bucket": rows["bucket"][:1], "grams": [packed(steps(whole))], "n": [packed(n)],
+                         "chunks": pa.array([rows["chunk"].to_pylist()], pa.list_(pa.int64())),
+                         "sizes": pa.array([sizes], pa.list_(pa.int32())), "places": [packed(steps(place.astype(np.int32)))],
+                         "word_sizes": pa.array([word_sizes], pa.list_(pa.int32())), "word_n": [word_n],
+                         "tokens": pa.array([tokens], pa.int64()), "distinct": pa.array([distinct], pa.int64())})
 
+    return (cut.select("chunk", "texts", "held_out", "sizes")
+            .mapInArrow(send, "bucket int, chunk long, grams binary, n binary, words binary, word_n binary")
+            .groupBy("bucket").applyInArrow(combine, "bucket int, grams binary, n binary, chunks array<long>, sizes array<int>, "
+                                            "places binary, word_sizes array<int>, word_n binary, tokens long, distinct long"))
 
-def chunks(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Documents in chunks: one row holds the documents' ids and word numbers, and the distinct words.
 
-    The last word of each chunk is empty and stands for the end of a document.  ``size`` is the
-    chunk's bytes, and ``sample`` has contexts of some of its distinct grams.
-    """
-    kind = column_type(docs, doc_id)
+def _bucket_grams(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
+    whole = np.cumsum(unpacked(batch.column("grams")[row].as_py(), np.uint64), dtype=np.uint64)
+    return whole, unpacked(batch.column("n")[row].as_py(), np.int64)
+
+
+def shared_counts(counted: DataFrame) -> Shared:
+    """By order up to ``SHARED``: the corpus's pairs of context and next byte, and their counts in training."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                whole, n = _bucket_grams(batch, row)
+                short = whole >> np.uint64(8 * (LONGEST - SHARED + 1)) << np.uint64(8) | whole & np.uint64(255)
+                entries, place = np.unique(short[n > 0], return_inverse=True)
+                yield pa.RecordBatch.from_pydict({"entry": entries.astype(np.int64),
+                                                  "n": np.bincount(place, n[n > 0], len(entries)).astype(np.int64)})
+
+    found = (counted.select("grams", "n").mapInArrow(count, "entry long, n long")
+             .groupBy("entry").agg(F.sum("n").alias("n")).toArrow().sort_by("entry"))
+    entries, n = found["entry"].to_numpy().astype(np.uint64), found["n"].to_numpy()
+    shared = {}
+    for order in range(SHARED, 0, -1):
+        shared[order] = entries, n
+        entries, place = np.unique(entries >> np.uint64(16) << np.uint64(8) | entries & np.uint64(255), return_inverse=True)
+        n = np.bincount(place, n, len(entries)).astype(np.int64)
+    return shared
+
 
+def trained(counted: DataFrame, shared: Shared) -> Mixer:
+    """The average of the mixers that the buckets learn; its size never depends on the data."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=CHUNK_BYTES):
-            ids, offsets, words = encode_words(part.column("text"))
-            learns = ~part.column("held_out").to_numpy(zero_copy_only=False)
-            n = np.bincount(ids, np.repeat(learns, np.diff(offsets)), len(words)).astype(np.int64)
-            words = pa.concat_arrays([words, pa.array([""], words.type)])
-            found, _ = grams(words, ids, offsets[1:])
-            seen = np.unique(found[::8])[SAMPLED // 2::SAMPLED] >> np.uint64(8)
-            row = {"doc_ids": part.column("doc_id"), "held_out": part.column("held_out"),
-                   "ends": pa.array(offsets[1:], pa.int32()), "ids": pa.array(ids, pa.int32()),
-                   "words": words, "n": pa.array(np.append(n, learns.sum()), pa.int64()),
-                   "sample": pa.array(seen.astype(np.float64))}  # 48 bits, exact
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int.from_bytes(os.urandom(7), "big")], pa.int64()), pa.array([len(found)], pa.int64()),
-                 *(pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in row.values())],
-                names=["chunk", "size", *row])
+        total = np.zeros(len(Mixer.fresh().learned()))
+        for batch in batches:
+            for row in range(batch.num_rows):
+                total += learn(*_bucket_grams(batch, row), shared).learned()
+        yield pa.RecordBatch.from_pydict({"place": np.arange(len(total), dtype=np.int32), "value": total})
 
-    schema = (f"chunk long, size long, doc_ids array<{kind}>, held_out array<boolean>, ends array<int>, ids array<int>, "
-              "words array<string>, n array<long>, sample array<double>")
-    return docs.select(docs[doc_id].alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                       text_of(docs, text).alias("text")).mapInArrow(run, schema)
+    rows = (counted.select("grams", "n").mapInArrow(run, "place int, value double")
+            .groupBy("place").agg(F.sum("value").alias("value")).toArrow())
+    total = np.zeros(len(Mixer.fresh().learned()))
+    total[rows["place"].to_numpy()] = rows["value"].to_numpy()
+    return Mixer.average(total)
+
+
+def answers(counted: DataFrame, shared: Shared, mixer: Mixer) -> DataFrame:
+    """For each chunk and bucket: the costs of the chunk's grams there and the counts of its words, in order."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                cost = prices(*_bucket_grams(batch, row), shared, mixer).astype(np.float16)
+                place = np.cumsum(unpacked(batch.column("places")[row].as_py(), np.int32), dtype=np.int64)
+                word_n = unpacked(batch.column("word_n")[row].as_py(), np.int64)
+                ends, word_ends = (np.cumsum(batch.column(c)[row].values.to_numpy(), dtype=np.int64)[:-1] for c in ("sizes", "word_sizes"))
+                sent = batch.column("chunks")[row].values
+                yield pa.RecordBatch.from_pydict({
+                    "chunk": sent, "bucket": pa.array(np.repeat(batch.column("bucket")[row].as_py(), len(sent)), pa.int32()),
+                    "costs": [packed(cost[part]) for part in np.split(place, ends)],
+                    "word_n": [packed(part) for part in np.split(word_n, word_ends)]})
+
+    return (counted.select("bucket", "grams", "n", "chunks", "sizes", "places", "word_sizes", "word_n")
+            .mapInArrow(run, "chunk long, bucket int, costs binary, word_n binary"))
 
 
 def scores(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -306,36 +418,37 @@ def scores(docs: DataFrame, held_out: Column, text: str = "text", doc_id: str =
     mixed model).  A null or empty text is one token, its end.  With nothing to learn from, every
     bit is a coin toss.
     """
-    cut = written(chunks(docs, held_out, text, doc_id), "word-chunks")
-    listed = cut.select("chunk", F.posexplode(F.arrays_zip("words", "n")).alias("place", "w")).select(
-        "chunk", "place", F.col("w.words").alias("word"), F.col("w.n").alias("n"))
-    vocabulary = written(listed.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    known = vocabulary.where("n > 0")
-    tokens, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    cut = written(chunks(docs, held_out, text, doc_id), "text-chunks")
+    buckets = max(1, -(-cut.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] // BUCKET_BYTES))
+    counted = written(bucket_counts(cut, buckets), "gram-counts")
+    tokens, distinct = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct"))).first()
     floor = np.log10(tokens + 0.1 * (distinct + 1))
-    counted = listed.select("chunk", "place", "word").join(vocabulary, "word").select(
-        "chunk", "place", "n", F.lit(None).cast("binary").alias("costs"))
-    priced = gram_costs(cut).select("chunk", F.col("part").alias("place"), F.lit(None).cast("long").alias("n"), "costs")
+    shared = shared_counts(counted)
+    back = answers(counted, shared, trained(counted, shared))
 
     def total(chunk: pa.Table, back: pa.Table) -> pa.Table:
-        row = {name: chunk[name].chunk(0).flatten() for name in ("doc_ids", "held_out", "ends", "ids", "words")}
-        ids, ends = row["ids"].to_numpy(), row["ends"].to_numpy()
-        offsets = np.concatenate([[0], ends])
-        words, costs = back.filter(pc.is_valid(back["n"])), back.filter(pc.is_valid(back["costs"])).sort_by("place")
-        n = np.zeros(len(row["words"]))
-        n[words["place"].to_numpy()] = words["n"].to_numpy()
+        back = back.sort_by("bucket")
+        sizes, held = (chunk[c].chunk(0)[0].values for c in ("sizes", "held_out"))
+        ids, offsets, words, hashes = chunk_words(chunk["texts"][0].as_py(), sizes.to_numpy())
+        keys, place = np.unique(hashes, return_inverse=True)
+        n = np.empty(len(keys))
+        n[dealt(keys, buckets)[0]] = np.concatenate([unpacked(data, np.int64) for data in back["word_n"].to_pylist()])
+        n = n[place]
         whole = lambda value: sums(value[ids], offsets) + value[-1]
 
-        found, bounds = grams(row["words"], ids, ends)
+        found, bounds = grams(words, ids, offsets[1:])
         coded = pa.array(found).dictionary_encode()
-        cost = np.empty(len(coded.dictionary))
-        cost[np.argsort(coded.dictionary.to_numpy())] = np.concatenate(
-            [unpacked(data, np.float32) for data in costs["costs"].to_pylist()])
-        return pa.table({"doc_id": row["doc_ids"], "held_out": row["held_out"], "n_tokens": np.diff(offsets) + 1,
-                         "n_known": whole((n > 0).astype(np.int64)), "train_tokens": np.full(len(ends), tokens),
-                         "base_score": whole(np.log10(n + 0.1) - floor), "score": np.add.reduceat(cost[coded.indices.to_numpy()], bounds[:-1])})
+        distinct_found = coded.dictionary.to_numpy()
+        order = np.argsort(distinct_found)
+        cost = np.empty(len(order))
+        cost[order[dealt(spread(distinct_found[order]), buckets)[0]]] = np.concatenate(
+            [unpacked(data, np.float16) for data in back["costs"].to_pylist()])
+        return pa.table({"doc_id": chunk["doc_ids"].chunk(0)[0].values, "held_out": held, "n_tokens": np.diff(offsets) + 1,
+                         "n_known": whole((n > 0).astype(np.int64)), "train_tokens": np.full(len(held), tokens),
+                         "base_score": whole(np.log10(n + 0.1) - floor),
+                         "score": np.add.reduceat(cost[coded.indices.to_numpy()], bounds[:-1])})
 
     schema = (f"doc_id {column_type(docs, doc_id)}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
               "base_score double, score double")
-    documents = cut.select(F.col("chunk").alias("home"), "doc_ids", "held_out", "ends", "ids", "words")
-    return documents.groupBy("home").cogroup(counted.union(priced).groupBy("chunk")).applyInArrow(total, schema)
+    documents = cut.select(F.col("chunk").alias("home"), "texts", "doc_ids", "held_out", "sizes")
+    return documents.groupBy("home").cogroup(back.groupBy("chunk")).applyInArrow(total, schema)

@@ -79,7 +79,8 @@ def test_next_byte_probabilities_sum_to_one():
     for context in np.unique(seen >> np.uint64(8)):
         every = context << np.uint64(8) | np.arange(256, dtype=np.uint64)
         whole = np.union1d(seen, every)
-        cost = language_model.prices(whole, np.array([(seen == g).sum() for g in whole]), {})
+        n = np.array([(seen == g).sum() for g in whole])
+        cost = language_model.prices(whole, n, {}, language_model.learn(whole, n, {}))
         assert abs((10 ** cost[np.isin(whole, every)]).sum() - 1) < 1e-5
 
 
@@ -95,24 +96,35 @@ def test_language_scores_depend_on_word_order(spark):
     assert found[1000].score > found[1001].score + 3
 
 
-def test_contexts_are_counted_apart_however_many_there_are(spark, monkeypatch):
+def test_scores_do_not_depend_on_chunks_and_buckets(spark, monkeypatch):
     chance = random.Random(6)
-    texts = [" ".join("".join(chance.choices("abcdefgh", k=chance.randint(1, 9))) for _ in range(60)) for _ in range(300)]
+    texts = [" ".join("".join(chance.choices("abcdefgh", k=chance.randint(1, 9))) for _ in range(60)) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = lambda: {r.doc_id: (r.score, r.base_score) for r in language_model.scores(docs, F.col("doc_id") % 10 == 0).collect()}
+    docs = docs.coalesce(1)
+    whole = score()
+    docs = docs.repartition(3)
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 200_000)
+    split = score()
+    assert len(whole) == len(split) == len(texts)
+    assert all(abs(split[i][1] - whole[i][1]) < 1e-6 for i in whole)
+    assert all(abs(split[i][0] / whole[i][0] - 1) < 0.01 for i in whole)
+
+
+def test_contexts_are_counted_exactly(spark):
+    texts = ["ab abc b", "abc ab", "Ünder öl", "", "ab " * 50]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    monkeypatch.setattr(language_model, "RANGE_BYTES", 20_000)
-    monkeypatch.setattr(language_model, "SAMPLED", 10)
-    cut = language_model.written(language_model.chunks(docs, F.lit(False)), "word-chunks")
-    edges = language_model.range_edges(cut)
-    shared = language_model.shared_counts(cut, edges)
-    assert len(edges) >= 4
+    cut = language_model.written(language_model.chunks(docs, F.lit(False)), "text-chunks")
+    counted = language_model.bucket_counts(cut, 4)
     every, _ = grams_of(texts)
-    for order, (entries, n) in shared.items():
+    found = Counter()
+    for row in counted.collect():
+        whole = np.cumsum(language_model.unpacked(row.grams, np.uint64), dtype=np.uint64)
+        found.update(dict(zip(whole.tolist(), language_model.unpacked(row.n, np.int64).tolist())))
+    assert found == Counter(every.tolist())
+    for order, (entries, n) in language_model.shared_counts(counted).items():
         low = np.uint64(8 * (language_model.LONGEST - order + 1))
-        exact = Counter((every >> low << np.uint64(8) | every & np.uint64(255)).tolist())
-        assert dict(zip(entries.tolist(), n.tolist())) == {e: c for e, c in exact.items() if e >> 8 in set((entries >> np.uint64(8)).tolist())}
-        assert set((edges >> np.uint64(8 * (language_model.LONGEST - order))).tolist()) >= set((entries >> np.uint64(8)).tolist())
-    found = language_model.scores(docs, F.lit(False)).collect()
-    assert len(found) == len(texts) and all(r.score < 0 and math.isfinite(r.score) for r in found)
+        assert dict(zip(entries.tolist(), n.tolist())) == Counter((every >> low << np.uint64(8) | every & np.uint64(255)).tolist())
 
 
 def test_page_labels_on_unseen_pages():
