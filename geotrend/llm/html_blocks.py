@@ -2,16 +2,21 @@
 
 The page is read tag by tag, as browsers forgive it: missing end tags, stray ones and pages cut
 short are fine.  Text between two block boundaries is one block; inline tags do not cut it.
+The time a page takes grows with its length, whatever its markup.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-#: Where a page was cut off inside a tag.
-CUT = re.compile(r"<[a-zA-Z/!?]")
+#: A comment, a declaration, or a tag: slash, name, attributes.  Quotes count only around a whole
+#: value, and one that is never closed is an ordinary character.  What the page cuts off runs to its end.
+TAG = re.compile(r"""
+    <!--.*?(?:-->|\Z)
+    | <(?:[!?]|/(?![a-zA-Z]))[^>]*+(?:>|\Z)
+    | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)|=)*+)(?:>|\Z)""", re.S | re.X)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is not text of the page.
 RAW = {"script", "style", "template", "noscript", "title", "textarea", "svg", "select", "iframe", "object"}
@@ -25,6 +30,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 def blocks(page: str) -> list[tuple[str, list[str]]]:
     """(text, features) of every block that has text, in page order."""
     stack: list[tuple[str, list[str]]] = []
+    opened: Counter[str] = Counter()  # features of the open elements
+    endless: set[str] = set()  # elements without another end tag
     found: list[tuple[str, list[str]]] = []
     parts: list[str] = []
     linked = total = at = 0
@@ -35,12 +42,20 @@ def blocks(page: str) -> list[tuple[str, list[str]]]:
         parts.clear()
         text = " ".join((html.unescape(text) if "&" in text else text).split())
         if text:
-            found.append((text, _features(text, stack, linked / max(1, total))))
+            found.append((text, _features(text, opened, linked / max(1, total))))
         linked = total = 0
 
+    def close() -> str:
+        name, words = stack.pop()
+        for feature in _names(name, words):
+            opened[feature] -= 1
+            if not opened[feature]:
+                del opened[feature]
+        return name
+
     while at < len(page):
         tag = TAG.search(page, at)
-        text = page[at:tag.start()] if tag else CUT.split(page[at:], maxsplit=1)[0]
+        text = page[at:tag.start() if tag else len(page)]
         if text:
             parts.append(text)
             total += len(text)
@@ -54,27 +69,34 @@ def blocks(page: str) -> list[tuple[str, list[str]]]:
         if name not in INLINE:
             flush()
         if tag[1]:
-            if any(open_ == name for open_, _ in stack):
-                while stack.pop()[0] != name:
+            if f"in:{name}" in opened:
+                while close() != name:
                     pass
         elif name in RAW:
             if name == "svg" and tag[3].endswith("/"):
                 continue
-            end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(page, at)
+            end = None if name in endless else re.compile(f"</{name}\\s*+>", re.I).search(page, at)
+            if not end:
+                endless.add(name)
             if end or name in UNENDED:
                 at = end.end() if end else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
             if name in ("p", "li") and stack and stack[-1][0] == name:
-                stack.pop()
+                close()
             words = [w for m in NAMES.finditer(tag[3]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if w]
             stack.append((name, words))
+            opened.update(_names(name, words))
     flush()
     return found
 
 
-def _features(text: str, stack: list[tuple[str, list[str]]], linked: float) -> list[str]:
+def _names(name: str, words: list[str]) -> list[str]:
+    return [f"in:{name}", *(f"name:{word}" for word in words)]
+
+
+def _features(text: str, opened: Counter[str], linked: float) -> list[str]:
     """Ancestors and their names, and what the text itself is like."""
-    features = {f"in:{name}" for name, _ in stack} | {f"name:{word}" for _, words in stack for word in words}
+    features = set(opened)
     words = text.count(" ") + 1
     features |= {f"words:{min(6, words.bit_length())}", f"linked:{round(linked * 2)}"}
     if text[-1] in ".!?…。":
