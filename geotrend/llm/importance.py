@@ -4,7 +4,8 @@ Two generative models of hashed words and word pairs are counted: one over raw t
 document), one over target text (documents known to be good).  A document's weight is the
 likelihood ratio of the two.  Documents are drawn without replacement in proportion to their
 weights with the Gumbel top-k trick: add Gumbel noise to the log-weight and keep the k largest
-sums.  The noise comes from a hash of the document's id and text, so a draw can be repeated.
+sums.  The noise comes from a hash of the document's id and text, and for rows that repeat of how
+many came before, so a draw can be repeated however the rows are stored.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ BUCKETS = 1 << 14
 #: Target documents whose text is counted at most.
 TARGET_SAMPLE = 10_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: Log-ratios are whole multiples of one over this, so that their sums do not depend on the order.
+FINE = 1 << 24
 SHIFT = np.uint64(64 - BUCKETS.bit_length() + 1)
 
 
@@ -65,11 +68,13 @@ def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
 
 def weights(docs: DataFrame, ratio: np.ndarray, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per row of ``docs``: doc_id, text_hash, log_weight (0 for texts without words)."""
+    whole_ratio = np.rint(ratio * FINE).astype(np.int64)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             bucket, offsets = ngrams(part.column("text"))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"),
-                                              pa.array(sums(ratio[bucket], offsets))],
+                                              pa.array(sums(whole_ratio[bucket], offsets) / FINE)],
                                              names=["doc_id", "text_hash", "log_weight"])
 
     whole = text_of(docs, text)
@@ -98,9 +103,10 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float, text: str = "
     good = docs.select(docs[doc_id].alias("doc_id"), text_of(docs, text).alias("text")).join(F.broadcast(chosen), "doc_id")
     raw, target = counts(docs, text), counts(good)
     ratio = log_ratio(target, raw) if target.any() else np.zeros(BUCKETS)
-    weighed = written(weights(docs, ratio, text, doc_id)
-                      .withColumn("row", F.monotonically_increasing_id()), "importance")
+    rows = weights(docs, ratio, text, doc_id).groupBy("doc_id", "text_hash", "log_weight").count()
+    # Rows that repeat are counted before the shuffle, then numbered apart.
+    weighed = written(rows.select("doc_id", "text_hash", "log_weight", F.explode(F.sequence(F.lit(1), "count")).alias("row")), "importance")
     keyed = weighed.withColumn("key", F.col("log_weight") + gumbel(F.col("doc_id"), F.col("text_hash"), F.col("row"), seed=seed))
     drawn = round(share * weighed.count())
-    return (number_within_groups(keyed, [], [F.col("key").desc(), F.col("row")], name="draw")
+    return (number_within_groups(keyed, [], [F.col("key").desc(), "doc_id", "text_hash", "row"], name="draw")
             .where(F.col("draw") < drawn).select("doc_id", "text_hash", "log_weight", "draw"))
