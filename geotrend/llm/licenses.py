@@ -66,13 +66,17 @@ TEMPLATES = (
     _name("mit", "mit license"),
     Template("gpl-3.0", "gnu general public license version 3", ("gnu general public license version 3",)),
     Template("gpl-2.0", "gnu general public license version 2", ("gnu general public license version 2",)),
+    *(Template(f"gpl-{version}.0", f"gnu general public license as published by the free software foundation either version {version} of the license",
+               ("gnu general public license", f"version {version} of the license")) for version in (2, 3)),
     Template("lgpl", "gnu lesser general public license", ("lesser general public license",)),
     Template("agpl", "gnu affero general public license", ("affero general public license",)),
-    Template("apache-2.0", "licensed under the apache license version 2 0", ("apache license version 2 0",)),
+    Template("apache-2.0", "apache license version 2 0", ("apache license version 2 0",)),
     Template("cc-by-nc", "cc by nc", ("cc by nc",)),
     Template("cc-by-sa", "cc by sa", ("cc by sa",)),
     Template("cc-by-nd", "cc by nd", ("cc by nd",)),
     Template("mpl-2.0", "mozilla public license version 2 0", ("mozilla public license",)),
+    *(Template(label, f"spdx license identifier {words}", (f"spdx license identifier {words}",)) for label, words in (
+        ("mit", "mit"), ("apache-2.0", "apache 2 0"), ("gpl-2.0", "gpl 2 0"), ("gpl-3.0", "gpl 3 0"), ("bsd", "bsd"), ("mpl-2.0", "mpl 2 0"))),
     Template("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software",
              ("permission is hereby granted", "free of charge")),
     Template("bsd-text", "redistribution and use in source and binary forms with or without modification are permitted",

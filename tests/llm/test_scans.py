@@ -50,6 +50,16 @@ def test_licence_places_match_a_word_scan(spark):
     assert licenses.scan(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_ordinary_notices_name_their_version(spark):
+    texts = {"the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": {"gpl", "gpl-3.0"},
+             "under the Apache License, Version 2.0 (the License)": {"apache", "apache-2.0"},
+             "// SPDX-License-Identifier: MIT": {"mit"}, "# SPDX-License-Identifier: GPL-2.0-only": {"gpl-2.0"},
+             "the license identifier of spdx": set(), "version 3 of the license": set()}
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: {n.label for n in r.notices} for r in licenses.scan(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_leaks_are_found_reordered_and_clean_text_is_not(spark):
     chance = random.Random(7)
     word = lambda: "".join(chance.choices("abcdefghij", k=5))
