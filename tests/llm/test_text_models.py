@@ -1,5 +1,6 @@
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -52,6 +53,16 @@ def test_importance_sampling_prefers_the_target(spark):
     assert importance.resample(docs.limit(0), target, 0.5).count() == 0
 
 
+def test_importance_draw_does_not_depend_on_how_rows_are_stored(spark):
+    chance = random.Random(3)
+    rows = [(i % 250, sentence(chance)) for i in range(300)] + [(None, "river stone")] * 20 + [(7, None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    target = docs.where("doc_id < 50").select("doc_id")
+    draw = lambda d: [tuple(r) for r in importance.resample(d, target, 0.4).orderBy("draw").collect()]
+    first = draw(docs.coalesce(1))
+    assert len(first) == round(0.4 * len(rows)) and first == draw(docs.repartition(5))
+
+
 def test_language_scores_match_counts(spark):
     chance = random.Random(4)
     rows = [(i, sentence(chance).title()) for i in range(60)] + [(60, None), (61, " "), (62, "unseenword River"), (None, "river"), (5, "river stone")]
@@ -143,6 +154,22 @@ def test_elements_without_end_tags_keep_the_text_after_them():
     assert [t for t, _ in blocks("<p>Before</p><script>var x = 1")] == ["Before"]
 
 
+def test_attributes_do_not_leak_into_the_text():
+    cases = {"<p class=it's>One</p>": "One", """<p title='a > b' class="x>y">One</p>""": "One", "<p title=\"open>One</p>": "One",
+             "<p a=b=c d = 'e'f>One</p>": "One", "</>One</ p>": "One", "One <p class='x": "One", "1 < 2 <b>and</b> 3 > 2": "1 < 2 and 3 > 2",
+             '<a "quoted" href=/x/>One</a>': "One"}
+    for page, text in cases.items():
+        assert " ".join(t for t, _ in blocks(page)) == text, page
+
+
+def test_time_of_a_page_grows_with_its_length():
+    # Made-up markup that invites a scanner to start over at every tag.
+    for piece in ("<p class=\"x>it's ", "<p class='x", "<svg>", "<", "<!", "<div>", "<div></b>", "<div>a", "<a =' =\" ", "</select <select>"):
+        start = time.process_time()
+        blocks(piece * (1_000_000 // len(piece)))
+        assert time.process_time() - start < 20, piece
+
+
 def test_main_text_of_odd_pages(spark):
     page = ('<nav><a href="/">Home</a></nav><script>var t="</p>";</script><article><h1>A title</h1><p>First &amp;\n second <b>bold</b>.'
             '<p>An open paragraph that ends here.</article><footer>&copy; someone</footer><scr')
