@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotrend.operators import counts, lateness, panes, topk, usage
+from geotrend.operators import counts, forecast, lateness, panes, topk, usage
 from geotrend.operators.ledger import Ledger
 from geotrend.operators.statuses import in_box, occurrences, post_rows
 from geotrend.plans.common import run_dir, table, write_parquet
@@ -167,3 +167,9 @@ def breakout_hashtags(spark: SparkSession, folder: str, top: int = 5) -> DataFra
     lifted = lifted.withColumn("lift", 48 * F.col("score") / (48 + F.col("before"))).withColumn("rarer", -F.col("score"))
     return topk.top_n_per_group(lifted, ["window_start"], top, by="lift", ties=("rarer", "key")).select(
         "window_start", F.col("rank").cast("int").alias("rank"), "key", "score", "before", "lift")
+
+
+def hashtag_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key's hourly use forecast from the days before, beside what came, and one day ahead."""
+    each = _occ(spark, folder).groupBy("key", F.to_date("ts").alias("day"), F.hour("ts").alias("hour")).agg(F.count("*").alias("n"))
+    return forecast.hourly_forecast(write_parquet(each, f"{run_dir(spark, 'hashtag_forecast')}/hourly"))
