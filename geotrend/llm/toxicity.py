@@ -4,8 +4,10 @@ A word is the mean of the embeddings of its character n-grams (with its edges ma
 misspelling or inflection never seen in training shares most of its vector with known words.  A
 passage of ``PASSAGE`` words is the mean of its words, and a linear softmax over two classes
 gives its log-odds of being toxic.  A few insults would vanish in the mean of a long document, so
-a document pools its passages: its odds are the sum of its passages' odds.  Embeddings and
-softmax are trained jointly in numpy, by Adam over batches of documents.
+a document's odds are the mean of its passages' odds weighted by these odds themselves: the worst
+passages decide, however long the rest is.  As it is a mean, repeating a text changes nothing, and
+clean texts joined into one stay clean.  Embeddings and softmax are trained jointly in numpy, by
+Adam over batches of documents.
 
 The training sample is bounded (``SAMPLE`` labelled rows by default); scoring covers every word
 of every text.  Only the text enters a score.
@@ -33,6 +35,8 @@ DIMENSIONS = 8
 STEPS = 120
 BATCH = 256
 RATE = 0.1
+#: Pull of the embeddings towards zero, against learning single mislabelled texts by heart.
+DECAY = 1e-4
 #: Lengths in bytes of the character n-grams; the whole word is one more.
 GRAMS = (3, 4, 5)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -85,8 +89,10 @@ def passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pooled(odds: np.ndarray, of_text: np.ndarray) -> np.ndarray:
-    """Log of the summed odds of each text's passages."""
-    return np.logaddexp.reduceat(odds, of_text[:-1]) if len(of_text) > 1 else np.zeros(0)
+    """Log of the mean odds of each text's passages, weighted by the odds; ``odds`` are logs."""
+    if len(of_text) == 1:
+        return np.zeros(0)
+    return np.logaddexp.reduceat(2 * odds, of_text[:-1]) - np.logaddexp.reduceat(odds, of_text[:-1])
 
 
 @dataclass
@@ -137,18 +143,19 @@ class _Batch:
         self.size = np.maximum(1, np.diff(self.of_passage))
 
     def slopes(self, embedding: np.ndarray, softmax: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        """Slopes of the mean log loss by embeddings, softmax weights and biases."""
+        """Slopes of the mean log loss, with the pull towards zero, by embeddings, softmax weights and biases."""
         side = softmax[:, 1] - softmax[:, 0]
         word = sums((embedding @ side)[self.bucket], self.of_word) / self.grams
         odds = sums(word[self.ids], self.of_passage) / self.size + bias[1] - bias[0]
-        total = pooled(odds, self.of_text)
-        wrong = (1 / (1 + np.exp(-np.clip(total, -500, 500))) - self.toxic) / len(total)
-        per_passage = np.repeat(wrong, np.diff(self.of_text)) * np.exp(odds - np.repeat(total, np.diff(self.of_text)))
+        each, first = np.diff(self.of_text), self.of_text[:-1]
+        wrong = (1 / (1 + np.exp(-np.clip(pooled(odds, self.of_text), -500, 500))) - self.toxic) / len(each)
+        share_of = lambda logs: np.exp(logs - np.repeat(np.logaddexp.reduceat(logs, first), each))
+        per_passage = np.repeat(wrong, each) * (2 * share_of(2 * odds) - share_of(odds))
         share = np.repeat(per_passage / self.size, np.diff(self.of_passage))
         per_word = np.bincount(self.ids, share, len(self.grams)) / self.grams
         per_gram = np.bincount(self.bucket, np.repeat(per_word, np.diff(self.of_word)), BUCKETS)
         to_side = embedding.T @ per_gram
-        return [np.outer(per_gram, side), np.stack([-to_side, to_side], 1), per_passage.sum() * np.array([-1.0, 1.0])]
+        return [np.outer(per_gram, side) + DECAY * embedding, np.stack([-to_side, to_side], 1), per_passage.sum() * np.array([-1.0, 1.0])]
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text: str = "text") -> Model:

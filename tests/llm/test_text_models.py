@@ -33,6 +33,39 @@ def test_toxicity_generalises_to_misspellings():
     assert (model.score(pa.array([None, "", " "])) < 0.5).all()
 
 
+def test_toxicity_does_not_grow_with_length():
+    chance = random.Random(12)
+    # Made-up insults for the test.
+    texts = [(sentence(chance, ["blorgface"] if i % 4 == 0 else ()), i % 4 == 0) for i in range(800)]
+    model = toxicity.train(pa.array([t for t, _ in texts]), np.array([float(y) for _, y in texts]))
+    even = lambda t: t if len(t.split()) % 2 == 0 else t + " river"
+    clean, toxic = even(sentence(chance)), even(sentence(chance, ["blorgface"]))
+    once, often = model.score(pa.array([clean, toxic])), model.score(pa.array([" ".join([clean] * 500), " ".join([toxic] * 500)]))
+    assert np.allclose(once, often) and once[0] < 0.5 <= once[1]
+    joined = " ".join(t for t, y in texts if not y)
+    assert model.score(pa.array([joined]))[0] < 0.5 <= model.score(pa.array([joined + " " + toxic]))[0]
+
+
+def test_toxicity_slopes_match_differences():
+    batch = toxicity._Batch(pa.array(["river stone blorgface", "river", "", None]), np.array([1.0, 0.0, 0.0, 1.0]))
+    chance = np.random.default_rng(3)
+    at = [chance.normal(0, 0.5, (toxicity.BUCKETS, 2)), chance.normal(0, 1, (2, 2)), np.array([0.0, -1.0])]
+
+    def loss(parameters):
+        embedding, softmax, bias = parameters
+        score = toxicity.Model(embedding @ (softmax[:, 1] - softmax[:, 0]), bias[1] - bias[0]).score(pa.array(["river stone blorgface", "river", "", None]))
+        return -np.mean(np.log(np.where(batch.toxic > 0, score, 1 - score))) + toxicity.DECAY / 2 * np.sum(embedding ** 2)
+
+    slopes = batch.slopes(*at)
+    for which, place in ((0, (batch.bucket[0], 1)), (1, (0, 1)), (1, (1, 0)), (2, (1,))):
+        ends = []
+        for step in (1e-4, -1e-4):
+            moved = [p.copy() for p in at]
+            moved[which][place] += step
+            ends.append(loss(moved))
+        assert abs((ends[0] - ends[1]) / 2e-4 - slopes[which][place]) < 1e-5
+
+
 def test_toxicity_keeps_columns_and_rows(spark):
     docs = spark.createDataFrame([(1, "a", 0.1), (1, "a", 0.1), (None, None, None)], "doc_id long, text string, toxicity double")
     scored = toxicity.scored(docs, toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int")))
