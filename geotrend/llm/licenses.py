@@ -113,46 +113,50 @@ def scan(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES, text: str
     its first word, and the share of rare words that agree.  Null and empty texts have none.
     """
     frequency = frequencies(docs, templates, text)
-    index = sorted({w for t in templates for w, _ in rare_words(t, frequency)})
-    filed = F.array(*[F.lit(w) for w in index])
-    words, places = F.col("words"), F.col("places")
-
-    def at(place: Column) -> Column:
-        return F.get(words, place)
-
-    def starts(word: str, place: int) -> Column:
-        """Where a template would start, for each place of ``word`` in the text."""
-        return F.transform(F.filter(places, lambda p: p["word"] == word), lambda p: p["place"] - place)
-
-    def notices(template: Template) -> Column:
-        """Where this template stands: starts that its rarest word proposes, then checked."""
-        rare = rare_words(template, frequency)
-        # Enough of the rarest words that one of them must be in place wherever AGREEMENT is reached.
-        spare = len(rare) - math.ceil(AGREEMENT * len(rare))
-        proposals = F.array_distinct(F.concat(*[starts(w, i) for w, i in rare[:spare + 1]]))
-        agree = lambda start: sum(((at(start + i) == w).cast("int") for w, i in rare[1:]),
-                                  (at(start + rare[0][1]) == rare[0][0]).cast("int")) / F.lit(float(len(rare)))
-        keys = lambda start: _all([at(start + place + i) == w for place, phrase in template.key_places()
-                                   for i, w in enumerate(phrase)])
-        good = F.filter(proposals, lambda s: (s >= 0) & F.coalesce(keys(s), F.lit(False)))
-        rated = F.transform(good, lambda s: F.struct(
-            F.lit(template.label).alias("label"), F.lit(template.base).alias("base"), s.cast("long").alias("place"),
-            F.coalesce(agree(s), F.lit(0.0)).alias("agreement")))
-        return F.filter(rated, lambda n: n["agreement"] >= AGREEMENT)
+    rare = [rare_words(t, frequency) for t in templates]
+    index = postings(rare)
+    known = F.array(*[_entry(t, r) for t, r in zip(templates, rare)])
+    filed = F.create_map(*[part for word, places in index.items() for part in (
+        F.lit(word), F.array(*[F.struct(F.lit(n).alias("template"), F.lit(i).alias("place")) for n, i in places]))])
+    words = F.col("words")
+    stands = lambda start: lambda w: F.coalesce(F.get(words, start + w["place"]) == w["word"], F.lit(False))
+
+    def proposals(word: Column, place: Column) -> Column:
+        """Where templates would start for ``word`` to be in place."""
+        return F.transform(F.try_element_at(filed, word), lambda p: F.struct(p["template"].alias("template"), (place - p["place"]).alias("start")))
+
+    def rated(proposal: Column) -> Column:
+        """The notice a proposal stands for; null if a key phrase is missing."""
+        entry, start = F.get(known, proposal["template"]), proposal["start"]
+        agreement = F.size(F.filter(entry["rare"], stands(start))) / F.size(entry["rare"])
+        return F.when((start >= 0) & F.forall(entry["keys"], stands(start)), F.struct(
+            entry["label"].alias("label"), entry["base"].alias("base"), start.cast("long").alias("place"), agreement.alias("agreement")))
 
     whole = text_of(docs, text)
     split = docs.select(docs[doc_id].alias("doc_id"), text_hash(whole).alias("text_hash"), once(words_of(whole)).alias("words"))
-    placed = split.select("doc_id", "text_hash", "words", once(F.when(F.arrays_overlap("words", filed), F.filter(
-        F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("place"))),
-        lambda p: p["word"].isin(*index)))).alias("places"))
-    found = F.when(places.isNotNull(), F.concat(*[notices(t) for t in templates]))
+    placed = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("place"))), lambda p: p["word"].isin(*index))
+    met = F.array_distinct(F.flatten(F.transform(placed, lambda p: proposals(p["word"], p["place"]))))
+    found = F.filter(F.transform(met, rated), lambda n: n["agreement"] >= AGREEMENT)
     empty = F.array().cast("array<struct<label:string,base:boolean,place:bigint,agreement:double>>")
-    return placed.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
-                         once(F.coalesce(found, empty)).alias("notices"))
+    return split.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
+                        once(F.when(F.arrays_overlap("words", F.array(*[F.lit(w) for w in index])), found).otherwise(empty)).alias("notices"))
 
 
-def _all(conditions: list[Column]) -> Column:
-    whole = conditions[0]
-    for condition in conditions[1:]:
-        whole = whole & condition
-    return whole
+def postings(rare: list[list[tuple[str, int]]]) -> dict[str, list[tuple[int, int]]]:
+    """For each filed word the templates that have it, by number, and its place there.
+
+    A template is filed under so many of its rarest words that one of them is in place wherever
+    ``AGREEMENT`` is reached.
+    """
+    index: dict[str, list[tuple[int, int]]] = {}
+    for number, words in enumerate(rare):
+        for word, place in words[:len(words) - math.ceil(AGREEMENT * len(words)) + 1]:
+            index.setdefault(word, []).append((number, place))
+    return index
+
+
+def _entry(template: Template, rare: list[tuple[str, int]]) -> Column:
+    """A template as a value: label, base, and the words that are checked, each with its place."""
+    placed = lambda words: F.array(*[F.struct(F.lit(w).alias("word"), F.lit(i).alias("place")) for w, i in words])
+    keys = [(w, place + i) for place, phrase in template.key_places() for i, w in enumerate(phrase)]
+    return F.struct(F.lit(template.label).alias("label"), F.lit(template.base).alias("base"), placed(rare).alias("rare"), placed(keys).alias("keys"))

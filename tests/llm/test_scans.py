@@ -60,6 +60,23 @@ def test_ordinary_notices_name_their_version(spark):
     assert [found[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_notices_match_a_search_for_every_template(spark):
+    chance = random.Random(13)
+    pieces = [t.text for t in licenses.TEMPLATES] + "license version 2 3 0 gnu mit by cc the spdx identifier".split()
+    texts = [" ".join(chance.choices(pieces, k=chance.randint(1, 12))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frequency = licenses.frequencies(docs)
+    for row in licenses.scan(docs).collect():
+        words, expected = texts[row.doc_id].split(), set()
+        for t in licenses.TEMPLATES:
+            rare = licenses.rare_words(t, frequency)
+            for start in range(len(words)):
+                fits = sum(words[start + i:start + i + 1] == [w] for w, i in rare) / len(rare)
+                if fits >= licenses.AGREEMENT and all(words[start + i:start + i + len(key)] == key for i, key in t.key_places()):
+                    expected.add((t.label, start, fits))
+        assert {(n.label, n.place, n.agreement) for n in row.notices} == expected
+
+
 def test_leaks_are_found_reordered_and_clean_text_is_not(spark):
     chance = random.Random(7)
     word = lambda: "".join(chance.choices("abcdefghij", k=5))
