@@ -1,9 +1,14 @@
 """Documents that repeat benchmark items, found by greedy string tiling.
 
 Texts are compared as lower-cased words without ASCII punctuation.  Every run of ``SEED_WORDS``
-words has a rolling Karp-Rabin hash.  Document runs that a fixed-size bitmap of the benchmark's
-runs lets through are joined with the benchmark on the hash; the shared runs of a document and an
-item extend to matches.  Tiling then marks the longest match, cuts the others back where they
+words has a rolling Karp-Rabin hash, and a shorter text has one of all its words, so a short item is
+found where it is the whole of a text (a few common words inside one prove nothing).  Document runs
+that a fixed-size bitmap of the benchmark's runs lets through are stored.
+
+A leak shares at least ``coverage * words / SEED_WORDS`` places of an item.  An item is therefore
+looked up without its commonest runs, one place fewer than that: every leak still meets one of the
+others, and phrases that everybody uses pair nothing by themselves.  Only for the pairs that met are
+all shared runs brought together; they extend to matches.  Tiling then marks the longest match, cuts the others back where they
 overlap it in either text, and repeats until no run of ``SEED_WORDS`` words is left.  An item
 counts as leaked when the tiles cover at least ``COVERAGE`` of its words, in whatever order the
 document has them.
@@ -17,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrend.llm.tables import column_type, encode_words, text_hash, text_of, text_slices, written
@@ -32,19 +37,24 @@ PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 
 
 def runs(texts: pa.Array, width: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rolling hashes of all runs of ``width`` words: hash, text number, position; and each text's word count."""
+    """Rolling hashes of all runs of ``width`` words: hash, text number, position; and each text's word count.
+
+    A text of fewer words has one run, the whole of it.
+    """
     ids, offsets, words = encode_words(texts)
     bare = [w.translate(None, PUNCTUATION) for w in words.cast(pa.binary()).to_pylist()]
     hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in bare), np.uint64, len(bare))
     real = np.fromiter((len(w) > 0 for w in bare), bool, len(bare))[ids]
     offsets = np.concatenate([[0], np.cumsum(real)])[offsets]
     each = hashes[ids[real]]
-    rolling = np.zeros(max(0, len(each) - width + 1), np.uint64)
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    place = np.arange(len(each)) - offsets[text]
+    length = np.minimum(width, np.diff(offsets))[text]
+    inside = place + length <= np.diff(offsets)[text]
+    rolling = np.zeros(len(each), np.uint64)
     for i in range(width):
-        rolling = rolling * BASE + each[i:i + len(rolling)]
-    text = np.repeat(np.arange(len(texts)), np.diff(offsets))[:len(rolling)]
-    place = np.arange(len(rolling)) - offsets[text]
-    inside = np.arange(len(rolling)) + width <= offsets[text + 1]
+        more = np.flatnonzero(inside & (length > i))
+        rolling[more] = rolling[more] * BASE + each[more + i]
     mixed = (rolling ^ (rolling >> np.uint64(32))) * BASE
     return mixed[inside].view(np.int64), text[inside], place[inside], np.diff(offsets)
 
@@ -115,28 +125,43 @@ def tiles(shared: Iterable[tuple[int, int]], width: int = SEED_WORDS) -> list[tu
     return found
 
 
+def telling_runs(items: DataFrame, found: DataFrame, coverage: float) -> DataFrame:
+    """The runs to look each item up by: all but its commonest, which no leak can consist of alone."""
+    frequency = found.groupBy("run").agg(F.count("*").alias("documents"))
+    commonest = Window.partitionBy("item_id", "item_hash").orderBy(F.desc("documents"), "run").rowsBetween(Window.unboundedPreceding, 0)
+    shared_at_least = F.ceil(F.col("item_words") * coverage / SEED_WORDS)
+    return (items.join(frequency, "run").withColumn("so_far", F.sum(F.size("item_places")).over(commonest))
+            .where(F.col("so_far") >= shared_at_least).select("run", "item_id", "item_hash"))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, text: str = "text", doc_id: str = "doc_id",
           item_text: str = "text", item_id: str = "item_id") -> DataFrame:
     """Documents with the benchmark items they leak: doc_id, text_hash, item_id, coverage, n_tiles.
 
-    Null and empty texts leak nothing, nor do items of fewer than ``SEED_WORDS`` words.  Rows that
-    repeat in either table are reported once.
+    Null and empty texts leak nothing.  Rows that repeat in either table are reported once.
     """
-    items = written(seeds(benchmark, item_text, item_id), "benchmark-runs")
-    found = seeds(docs, text, doc_id, run_bitmap(items))
-    item_side = items.select("run", F.col("id").alias("item_id"), F.col("text_hash").alias("item_hash"),
-                             F.col("place").alias("item_place"), F.col("n_words").alias("item_words")).distinct()
-    met = (found.select("run", F.col("id").alias("doc_id"), "text_hash", "place").join(item_side, "run")
+    listed = written(seeds(benchmark, item_text, item_id), "benchmark-runs")
+    items = (listed.groupBy(F.col("id").alias("item_id"), F.col("text_hash").alias("item_hash"), F.col("n_words").alias("item_words"), "run")
+             .agg(F.collect_set("place").alias("item_places")))
+    found = written(seeds(docs, text, doc_id, run_bitmap(listed)).groupBy(F.col("id").alias("doc_id"), "text_hash", "run")
+                    .agg(F.collect_set("place").alias("places")), "document-runs")
+    pairs = found.join(telling_runs(items, found, coverage), "run").select(
+        F.col("doc_id").alias("met_doc"), F.col("text_hash").alias("met_text"), F.col("item_id").alias("met_item"), F.col("item_hash").alias("met_words")).distinct()
+    by_document = (found.join(pairs, F.col("doc_id").eqNullSafe(F.col("met_doc")) & (F.col("text_hash") == F.col("met_text")))
+                   .select("doc_id", "text_hash", F.col("run").alias("met_run"), "places", "met_item", "met_words"))
+    met = (by_document.join(items, F.col("met_item").eqNullSafe(F.col("item_id")) & (F.col("met_words") == F.col("item_hash"))
+                            & (F.col("met_run") == F.col("run")))
            .groupBy("doc_id", "text_hash", "item_id", "item_hash", "item_words")
-           .agg(F.collect_set(F.struct("place", "item_place")).alias("shared"),
-                F.count_distinct("item_place").alias("places"))
+           .agg(F.collect_list(F.struct("places", "item_places")).alias("shared"), F.sum(F.size("item_places")).alias("n_places"))
            # Tiles cover at most the runs' own words.
-           .where(F.col("places") * SEED_WORDS >= F.col("item_words") * coverage))
+           .where(F.col("n_places") * SEED_WORDS >= F.col("item_words") * coverage))
 
     def tile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [tiles([(s["place"], s["item_place"]) for s in pairs]) for pairs in batch.column("shared").to_pylist()]
-            share = [sum(n for *_, n in t) / words for t, words in zip(out, batch.column("item_words").to_pylist())]
+            words = batch.column("item_words").to_pylist()
+            out = [tiles(((d, i) for run in shared.as_py() for d in run["places"] for i in run["item_places"]), min(SEED_WORDS, n))
+                   for shared, n in zip(batch.column("shared"), words)]
+            share = [sum(n for *_, n in t) / all_words for t, all_words in zip(out, words)]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "text_hash", "item_id")), pa.array(share, pa.float64()),
                  pa.array([len(t) for t in out], pa.int32())], names=["doc_id", "text_hash", "item_id", "coverage", "n_tiles"])

@@ -87,10 +87,44 @@ def test_leaks_are_found_reordered_and_clean_text_is_not(spark):
     docs = spark.createDataFrame([(i, " ".join(t).title() + ".", "x") for i, t in rows] + [(6, None, "x"), (7, "", "x")], "doc_id long, text string, run string")
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(9, None)], "item_id long, text string")
     found = decontamination.leaks(docs, benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.n_tiles) for r in found} == {(1, 0, 1), (2, 1, 2), (None, 0, 1)}
+    assert {(r.doc_id, r.item_id, r.n_tiles) for r in found} == {(1, 0, 1), (2, 1, 2), (None, 0, 1), (5, 5, 1)}
     assert decontamination.leaks(docs.limit(0), benchmark).count() == decontamination.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def plain_tiling(doc, item, width):
+    """Words covered and number of tiles, found by looking at every pair of places each time."""
+    doc, item, covered, count = list(doc), list(item), 0, 0
+    while True:
+        best = (0, 0, 0)
+        for d in range(len(doc)):
+            for i in range(len(item)):
+                n = 0
+                while d + n < len(doc) and i + n < len(item) and doc[d + n] is not None and doc[d + n] == item[i + n]:
+                    n += 1
+                best = max(best, (n, -d, -i))
+        n, d, i = best[0], -best[1], -best[2]
+        if n < width:
+            return covered, count
+        doc[d:d + n], item[i:i + n] = [None] * n, [None] * n
+        covered, count = covered + n, count + 1
+
+
+def test_leaks_match_plain_tiling_where_runs_are_common(spark):
+    chance = random.Random(14)
+    phrases = [chance.choices("abcdefgh", k=6) for _ in range(6)] + [list("aaaaaaa")]
+    text = lambda n: [w for _ in range(n) for w in chance.choice(phrases)[:chance.randint(3, 7)]]
+    items, texts = [text(k) for k in (1, 2, 3, 4, 6, 6)], [text(chance.randint(1, 9)) for _ in range(60)]
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} long, text string")
+    expected = set()
+    for d, doc in enumerate(texts):
+        for i, item in enumerate(items):
+            covered, count = plain_tiling(doc, item, 5)
+            if len(item) >= 5 and covered >= len(item) / 2 or doc == item:
+                expected.add((d, i, covered / len(item) if len(item) >= 5 else 1.0, count if len(item) >= 5 else 1))
+    found = decontamination.leaks(table(texts, "doc_id"), table(items, "item_id")).collect()
+    assert len(expected) > 20 and {(r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in found} == expected
+
+
 def test_tiles_do_not_overlap():
     shared = [(i, i) for i in range(10)] + [(i + 20, i + 5) for i in range(10)]
     assert decontamination.tiles(shared, 3) == [(0, 0, 12), (27, 12, 5)]
